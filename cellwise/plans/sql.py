@@ -357,6 +357,8 @@ BY_NAME = {
     "geohash_hotels": HOTEL_CELLS,
     "dedupe_cell_day": DEDUPED_READINGS,
     "weather_cells": DEDUPED_READINGS,
+    "weather_cells_stream": DEDUPED_READINGS,
+    "hotel_weather_stream": HOTEL_WEATHER_PAIRS,
     "missing_coordinates": MISSING_FLAGS,
     "parse_coordinates": PARSED_COORDINATES,
     "place_query": PLACE_QUERIES,
