@@ -85,6 +85,18 @@ def valid_point_sql(lat: str, lng: str) -> str:
     )
 
 
+def in_range_sql(lat: str, lng: str) -> str:
+    """SQL that is true for a usable point and NULL or false otherwise, for filters.
+
+    Plain range comparisons, so Spark can push them into a Parquet scan and skip
+    row groups by their statistics.
+    """
+    return (
+        f"{lat} >= {_double(-LAT_HALF_RANGE)} AND {lat} <= {_double(LAT_HALF_RANGE)}"
+        f" AND {lng} >= {_double(-LNG_HALF_RANGE)} AND {lng} <= {_double(LNG_HALF_RANGE)}"
+    )
+
+
 def cell_key_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
     """SQL for the key of a point already known to be valid (no validity test)."""
     lng_bits, lat_bits = axis_bits(precision)
@@ -109,6 +121,11 @@ def is_valid_point(lat: str, lng: str) -> Column:
     return F.expr(valid_point_sql(_quote(lat), _quote(lng)))
 
 
+def keep_valid_points(df: DataFrame, lat: str, lng: str) -> DataFrame:
+    """Only the rows whose named coordinate columns hold a usable point."""
+    return df.where(F.expr(in_range_sql(_quote(lat), _quote(lng))))
+
+
 def geohash(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> Column:
     """Column: geohash of the named coordinate columns, NULL for invalid points."""
     return F.expr(geohash_sql(_quote(lat), _quote(lng), precision))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.functions.coordinates import coordinate_text, is_missing, parse_coordinate
-from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, with_cell_key
+from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, keep_valid_points, with_cell_key
 from cellwise.functions.places import place_query
 from cellwise.operators.geocode import first_candidates
 
@@ -97,7 +97,7 @@ def keyed_places(
     computed; that keeps the join key non-nullable (see :func:`with_cell_key`).
     """
     parsed = hotels.withColumns({_LAT: parse_coordinate(lat), _LNG: parse_coordinate(lng)})
-    valid = parsed.where(is_valid_point(_LAT, _LNG))
+    valid = keep_valid_points(parsed, _LAT, _LNG)
     return with_cell_key(valid, _LAT, _LNG, out, precision, valid_only=True).drop(_LAT, _LNG)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, with_cell_key
+from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, keep_valid_points, with_cell_key
 
 WEATHER_COLUMNS = ("avg_tmpr_c", "avg_tmpr_f", "lat", "lng", "wthr_date", "year", "month", "day")
 DAY_COLUMNS = ("year", "month", "day")
@@ -29,7 +29,7 @@ def keyed_readings(
     The validity filter is a plain comparison, so Spark pushes it into the Parquet
     scan; the key is computed only for rows that survive it.
     """
-    valid = readings.where(is_valid_point(lat, lng))
+    valid = keep_valid_points(readings, lat, lng)
     return with_cell_key(valid, lat, lng, out, precision, valid_only=True)
 
 

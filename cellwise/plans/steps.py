@@ -17,11 +17,12 @@ from cellwise.operators import hotels as hotels_op
 from cellwise.operators import weather as weather_op
 from cellwise.operators.hotels import HOTEL_COLUMNS
 from cellwise.operators.weather import WEATHER_COLUMNS
+from cellwise.sources.files import spread_input
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one stored table of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    """Read one stored table of ``data_dir`` (spread over the cores when stored in few splits)."""
+    return spread_input(spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet"))
 
 
 # -- cell keys ---------------------------------------------------------------

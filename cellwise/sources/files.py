@@ -111,6 +111,23 @@ def write_partitioned(
     )
 
 
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread a table that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group or one CSV file is read by a
+    single task, and everything up to the first shuffle (parsing, keying, the
+    map-side reduction) would run in that task. Below ``min_partitions`` (default:
+    the session's default parallelism) the rows are hash-partitioned by all
+    columns, which is deterministic under task retries. Tables read from many
+    splits, as every large table is, are returned unchanged.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *df.columns)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as an unpartitioned Parquet table, replacing what the path held."""
     df.write.mode("overwrite").parquet(path)
