@@ -164,8 +164,12 @@ def hotels_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     hotels, weather, gazetteer = _tables(spark, data_dir)
     enriched = hotels_op.enrich_hotels(hotels, gazetteer)
     reading_cells = weather_op.kept_readings(weather).select("geohash").distinct().withColumn("_hit", F.lit(True))
+    # rows without a cell cannot match; keeping them out of the join keeps their NULL key
+    # from landing in a single shuffle partition
+    keyed = enriched.where(F.col("geohash").isNotNull()).join(reading_cells, "geohash", "left")
+    unkeyed = enriched.where(F.col("geohash").isNull()).withColumn("_hit", F.lit(None).cast("boolean"))
     per_id = (
-        enriched.join(reading_cells, "geohash", "left")
+        keyed.unionByName(unkeyed)
         .groupBy("Id")
         .agg(
             F.max(F.coalesce("_hit", F.lit(False))).alias("_matched"),
