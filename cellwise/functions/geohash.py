@@ -166,6 +166,17 @@ def with_cell_key(
     return staged.withColumn(out, key_col).drop(gx, gy)
 
 
+def require_valid_points(df: DataFrame, lat: str, lng: str, label: str) -> DataFrame:
+    """Fail the job on the first row whose point is not valid, naming ``label`` and the point.
+
+    The check is a native ``raise_error`` inside a filter, so it runs in the tasks
+    with the rest of the projection and never collects anything.
+    """
+    message = F.format_string("invalid point in %s: lat=%s, lng=%s", F.col(label).cast("string"), F.col(lat), F.col(lng))
+    check = F.when(is_valid_point(lat, lng), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return df.where(check)
+
+
 def register_geohash_function(
     spark: SparkSession, name: str = "geohash", precision: int = DEFAULT_PRECISION
 ) -> None:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.functions.coordinates import coordinate_text, is_missing, parse_coordinate
-from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, keep_valid_points, with_cell_key
+from cellwise.functions.geohash import (
+    DEFAULT_PRECISION,
+    is_valid_point,
+    keep_valid_points,
+    require_valid_points,
+    with_cell_key,
+)
 from cellwise.functions.places import place_query
 from cellwise.operators.geocode import first_candidates
 
@@ -38,16 +44,20 @@ def fill_coordinates(
     lat: str = "Latitude",
     lng: str = "Longitude",
     flag: str | None = None,
+    on_unresolved: str = "keep",
 ) -> DataFrame:
     """Replace both coordinate texts of every row missing one with its stored answer.
 
     Rows that are complete are passed through untouched and never shuffled: only
     the rows that need an answer are joined to the reduced answers, then the two
     parts are put back together. Rows whose text has no answer are kept as they
-    were. The row count is unchanged. Hotel columns beyond the standard seven are
-    kept. With ``flag`` set, a boolean column of that name tells which rows were
-    filled.
+    were (``on_unresolved="keep"``) or fail the job naming the place text
+    (``on_unresolved="error"``). The row count is unchanged. Hotel columns beyond
+    the standard seven are kept. With ``flag`` set, a boolean column of that name
+    tells which rows were filled.
     """
+    if on_unresolved not in ("keep", "error"):
+        raise ValueError(f"on_unresolved must be 'keep' or 'error', got {on_unresolved!r}")
     missing = is_missing(lat) | is_missing(lng)
     complete = hotels.where(~missing)
     to_fill = hotels.where(missing).withColumn("_pq", place_query())
@@ -55,7 +65,11 @@ def fill_coordinates(
         F.col("place_query").alias("_pq"), F.col("lat").alias(_LAT), F.col("lng").alias(_LNG)
     )
     resolved = F.col(_LAT).isNotNull()
-    filled = to_fill.join(answers, "_pq", "left").withColumns(
+    joined = to_fill.join(answers, "_pq", "left")
+    if on_unresolved == "error":
+        message = F.concat(F.lit("no stored answer for place: "), F.col("_pq"))
+        joined = joined.where(F.when(resolved, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    filled = joined.withColumns(
         {
             lat: F.when(resolved, coordinate_text(_LAT)).otherwise(F.col(lat)),
             lng: F.when(resolved, coordinate_text(_LNG)).otherwise(F.col(lng)),
@@ -75,13 +89,18 @@ def with_hotel_cell(
     lng: str = "Longitude",
     out: str = "geohash",
     precision: int = DEFAULT_PRECISION,
+    on_invalid: str = "null",
 ) -> DataFrame:
-    """Append the cell of each row's parsed coordinates; NULL when the point is unusable.
+    """Append the cell of each row's parsed coordinates.
 
-    Stored coordinate columns stay text.
+    A row whose point is unusable gets a NULL cell (``on_invalid="null"``), is
+    removed (``"drop"``) or fails the job naming its Id (``"error"``). Stored
+    coordinate columns stay text.
     """
     parsed = hotels.withColumns({_LAT: parse_coordinate(lat), _LNG: parse_coordinate(lng)})
-    return with_cell_key(parsed, _LAT, _LNG, out, precision).drop(_LAT, _LNG)
+    if on_invalid == "null":
+        return with_cell_key(parsed, _LAT, _LNG, out, precision).drop(_LAT, _LNG)
+    return keyed_places(hotels, lat, lng, out, precision, on_invalid=on_invalid)
 
 
 def keyed_places(
@@ -90,14 +109,21 @@ def keyed_places(
     lng: str = "Longitude",
     out: str = "geohash",
     precision: int = DEFAULT_PRECISION,
+    on_invalid: str = "drop",
 ) -> DataFrame:
     """Only the hotel rows with a usable point, with a non-nullable cell key, ready to join.
 
     Unusable rows can never match a cell, so they are dropped before the key is
-    computed; that keeps the join key non-nullable (see :func:`with_cell_key`).
+    computed (``on_invalid="drop"``); that keeps the join key non-nullable (see
+    :func:`with_cell_key`). ``on_invalid="error"`` fails the job naming the Id.
     """
     parsed = hotels.withColumns({_LAT: parse_coordinate(lat), _LNG: parse_coordinate(lng)})
-    valid = keep_valid_points(parsed, _LAT, _LNG)
+    if on_invalid == "drop":
+        valid = keep_valid_points(parsed, _LAT, _LNG)
+    elif on_invalid == "error":
+        valid = require_valid_points(parsed, _LAT, _LNG, "Id")
+    else:
+        raise ValueError(f"on_invalid must be 'null', 'drop' or 'error', got {on_invalid!r}")
     return with_cell_key(valid, _LAT, _LNG, out, precision, valid_only=True).drop(_LAT, _LNG)
 
 

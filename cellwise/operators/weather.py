@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.functions.geohash import DEFAULT_PRECISION, is_valid_point, keep_valid_points, with_cell_key
+from cellwise.functions.geohash import (
+    DEFAULT_PRECISION,
+    is_valid_point,
+    keep_valid_points,
+    require_valid_points,
+    with_cell_key,
+)
 
 WEATHER_COLUMNS = ("avg_tmpr_c", "avg_tmpr_f", "lat", "lng", "wthr_date", "year", "month", "day")
 DAY_COLUMNS = ("year", "month", "day")
@@ -22,14 +28,25 @@ def with_reading_cell(
 
 
 def keyed_readings(
-    readings: DataFrame, lat: str = "lat", lng: str = "lng", out: str = "geohash", precision: int = DEFAULT_PRECISION
+    readings: DataFrame,
+    lat: str = "lat",
+    lng: str = "lng",
+    out: str = "geohash",
+    precision: int = DEFAULT_PRECISION,
+    on_invalid: str = "drop",
 ) -> DataFrame:
     """Readings with a valid point only, with a non-nullable cell key.
 
     The validity filter is a plain comparison, so Spark pushes it into the Parquet
-    scan; the key is computed only for rows that survive it.
+    scan; the key is computed only for rows that survive it. ``on_invalid="error"``
+    fails the job on the first reading with an invalid point instead.
     """
-    valid = keep_valid_points(readings, lat, lng)
+    if on_invalid == "drop":
+        valid = keep_valid_points(readings, lat, lng)
+    elif on_invalid == "error":
+        valid = require_valid_points(readings, lat, lng, "wthr_date")
+    else:
+        raise ValueError(f"on_invalid must be 'drop' or 'error', got {on_invalid!r}")
     return with_cell_key(valid, lat, lng, out, precision, valid_only=True)
 
 
@@ -60,9 +77,10 @@ def one_per_cell_day(
     return keyed.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def kept_readings(readings: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def kept_readings(readings: DataFrame, precision: int = DEFAULT_PRECISION, on_invalid: str = "drop") -> DataFrame:
     """Valid readings keyed by cell, one per cell and day: the weather half of the job."""
-    return one_per_cell_day(keyed_readings(readings, precision=precision)).select(*WEATHER_COLUMNS, "geohash")
+    keyed = keyed_readings(readings, precision=precision, on_invalid=on_invalid)
+    return one_per_cell_day(keyed).select(*WEATHER_COLUMNS, "geohash")
 
 
 def cell_day_duplicates(readings: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:

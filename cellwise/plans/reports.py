@@ -230,3 +230,57 @@ def cell_hotel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = hotels_op.enrich_hotels(hotels, gazetteer)
     return cells_op.cell_load(enriched, weather_op.kept_readings(weather))
 
+
+
+# -- geocoder quality and daily weather per country ---------------------------
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def _great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> F.Column:
+    """Haversine distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+
+
+def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored answers locate hotels whose own coordinates are known.
+
+    Hotels with usable coordinates serve as held-out truth: for each such row whose
+    place text has a stored answer, the answer's cell is compared with the row's own
+    cell. Per country: rows checked, rows whose answer falls in the same cell, and
+    the mean great-circle distance in km between answer and own point. A geocoder
+    that is trusted for incomplete rows should score well here.
+    """
+    hotels = hotels_op.parse_coordinates(load(spark, data_dir, "hotels"))
+    own = hotels_op.with_place_query(
+        hotels.where(~(is_missing("Latitude") | is_missing("Longitude")))
+    )
+    own = weather_op.keyed_readings(own, "lat", "lng", out="own_cell")
+    answers = geocode_op.first_candidates(load(spark, data_dir, "gazetteer")).select(
+        "place_query", F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng")
+    )
+    answers = answers.transform(lambda a: weather_op.with_reading_cell(a, "a_lat", "a_lng", out="answer_cell"))
+    checked = own.join(answers, "place_query", "inner")
+    return checked.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        F.count(F.when(F.col("answer_cell") == F.col("own_cell"), 1)).alias("same_cell_rows"),
+        F.avg(_great_circle_km("lat", "lng", "a_lat", "a_lng")).alias("mean_km"),
+    )
+
+
+def country_day_weather_of(pairs: DataFrame) -> DataFrame:
+    """Per hotel country and day: hotels with weather, pairs, and the mean temperature
+    in degrees Celsius over the pairs (readings without a temperature are left out)."""
+    return pairs.groupBy("Country", "wthr_date").agg(
+        F.count_distinct("Id").alias("hotels"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.col("avg_tmpr_c").try_cast("double")).alias("mean_tmpr_c"),
+    )
+
+
+def country_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's pairs summarised per hotel country and day."""
+    return country_day_weather_of(_pairs(spark, data_dir))

@@ -348,6 +348,30 @@ STORED_READINGS = f"SELECT {_WEATHER} FROM weather"
 
 OCTOBER_READINGS = f"SELECT {_WEATHER} FROM weather WHERE month = '10'"
 
+GEOCODE_AGREEMENT = f"""WITH RECURSIVE {_ANSWERS},
+own AS (
+    SELECT Country, {_PLACE} AS pq, {_parse('Latitude')} AS lat, {_parse('Longitude')} AS lng FROM hotels
+    WHERE NOT ({_missing('Latitude')} OR {_missing('Longitude')})
+),
+valid_own AS (SELECT * FROM own WHERE {_valid('lat', 'lng')}),
+{_with_cells("SELECT lat, lng FROM valid_own", "own_cells")},
+{_with_cells("SELECT lat, lng FROM answers", "answer_cells")},
+checked AS (
+    SELECT o.Country, o.lat, o.lng, a.lat AS a_lat, a.lng AS a_lng, oc.geohash AS own_cell, ac.geohash AS answer_cell
+    FROM valid_own o
+    JOIN answers a ON a.place_query = o.pq
+    JOIN own_cells oc ON oc.lat = o.lat + 0.0 AND oc.lng = o.lng + 0.0
+    LEFT JOIN answer_cells ac ON {_valid('a.lat', 'a.lng')} AND ac.lat = a.lat + 0.0 AND ac.lng = a.lng + 0.0
+)
+SELECT Country, COUNT(*) AS checked_rows, COUNT(*) FILTER (WHERE answer_cell = own_cell) AS same_cell_rows,
+    AVG(2 * 6371.0088 * asin(sqrt(pow(sin((radians(a_lat) - radians(lat)) / 2), 2)
+        + cos(radians(lat)) * cos(radians(a_lat)) * pow(sin((radians(a_lng) - radians(lng)) / 2), 2)))) AS mean_km
+FROM checked GROUP BY Country"""
+
+COUNTRY_DAY_WEATHER = f"""SELECT Country, wthr_date, COUNT(DISTINCT Id) AS hotels, COUNT(*) AS pairs,
+       AVG(TRY_CAST(avg_tmpr_c AS DOUBLE)) AS mean_tmpr_c
+FROM ({HOTEL_WEATHER_PAIRS}) p GROUP BY Country, wthr_date"""
+
 # query name -> SQL stating its result
 BY_NAME = {
     "geohash_weather": GEOHASH_WEATHER,
@@ -389,4 +413,6 @@ BY_NAME = {
     "hotel_lines_quarantine": BAD_FIELD_COUNTS,
     "parquet_scan": STORED_READINGS,
     "parquet_partitioned_write": OCTOBER_READINGS,
+    "geocode_agreement": GEOCODE_AGREEMENT,
+    "country_day_weather": COUNTRY_DAY_WEATHER,
 }

@@ -38,6 +38,8 @@ CASES = {
     "geocode_coverage": (reports.geocode_coverage, stated.GEOCODE_COVERAGE),
     "unresolved_places": (reports.unresolved_places, stated.UNRESOLVED_PLACES),
     "hotel_lines_quarantine": (reports.hotel_lines_quarantine, stated.BAD_FIELD_COUNTS),
+    "geocode_agreement": (reports.geocode_agreement, stated.GEOCODE_AGREEMENT),
+    "country_day_weather": (reports.country_day_weather, stated.COUNTRY_DAY_WEATHER),
 }
 
 

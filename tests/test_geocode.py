@@ -84,3 +84,18 @@ def test_refresh_replaces_whole_texts(spark):
         [("A, 1 St, X, US", 1, 0.5, 0.5), ("new", 1, 2.0, 2.0)],
     )
     assert got.count() == 5
+
+
+def test_error_modes_fail_naming_the_row(spark):
+    import pytest
+
+    from cellwise.operators.hotels import keyed_places
+
+    gaz = spark.createDataFrame(ANSWERS, GAZ)
+    hotels = spark.createDataFrame([("7", "Unknown", "US", "Q", "9 Rd", "NA", "1.0")], HOTELS)
+    with pytest.raises(Exception, match="no stored answer for place: Unknown, 9 Rd, Q, US"):
+        fill_coordinates(hotels, gaz, on_unresolved="error").collect()
+    bad = spark.createDataFrame([("8", "A", "US", "X", "1 St", "95.0", "1.0")], HOTELS)
+    with pytest.raises(Exception, match="invalid point in 8"):
+        keyed_places(bad, on_invalid="error").collect()
+    assert keyed_places(bad).count() == 0
