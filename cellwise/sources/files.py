@@ -117,15 +117,18 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored as one Parquet row group or one CSV file is read by a
     single task, and everything up to the first shuffle (parsing, keying, the
     map-side reduction) would run in that task. Below ``min_partitions`` (default:
-    the session's default parallelism) the rows are hash-partitioned by all
-    columns, which is deterministic under task retries. Tables read from many
-    splits, as every large table is, are returned unchanged.
+    the session's default parallelism) the rows are hash-partitioned by their
+    position in the scan: exact copies of a row are spread like any other rows,
+    and a retried task reads the same split in the same order, so every row goes
+    to the same partition again. Tables read from many splits, as every large
+    table is, are returned unchanged.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *df.columns)
+    position = "__scan_position"
+    return df.withColumn(position, F.monotonically_increasing_id()).repartition(target, position).drop(position)
 
 
 def write_table(df: DataFrame, path: str) -> None:
