@@ -99,3 +99,39 @@ def test_error_modes_fail_naming_the_row(spark):
     with pytest.raises(Exception, match="invalid point in 8"):
         keyed_places(bad, on_invalid="error").collect()
     assert keyed_places(bad).count() == 0
+
+
+def test_stored_answer_path_runs_no_python(spark):
+    gaz = spark.createDataFrame(ANSWERS, GAZ)
+    hotels = spark.createDataFrame([("1", "A", "US", "X", "1 St", None, "3.0")], HOTELS)
+    plan = fill_coordinates(hotels, gaz)._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
+        assert python_node not in plan
+
+
+# made-up coordinate texts, including the kinds of dirt hotel exports carry
+_TEXTS = ["1.5", "NA", "", "  ", "\t", "na", "N/A", " NA", "1,5", "95.0", "-0.0", "4e1", "7d", None]
+
+
+def test_fill_keeps_row_count_and_complete_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from cellwise.functions.coordinates import is_missing
+
+    gaz = spark.createDataFrame(ANSWERS, GAZ)
+    names = st.sampled_from(["A", "B", "c", "Zed"])
+    row = st.tuples(names, st.sampled_from(_TEXTS), st.sampled_from(_TEXTS))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=30))
+    def check(rows):
+        data = [(str(i), n, "US", "X", "1 St", a, b) for i, (n, a, b) in enumerate(rows)]
+        hotels = spark.createDataFrame(data, HOTELS)
+        filled = {r.Id: r for r in fill_coordinates(hotels, gaz).collect()}
+        assert len(filled) == len(data)
+        complete = hotels.where(~(is_missing("Latitude") | is_missing("Longitude"))).collect()
+        for r in complete:
+            assert filled[r.Id] == r
+
+    check()
