@@ -18,7 +18,7 @@ from cellwise.operators import geocode as geocode_op
 from cellwise.operators import hotels as hotels_op
 from cellwise.operators import weather as weather_op
 from cellwise.operators.weather import WEATHER_COLUMNS
-from cellwise.plans.hotel_weather import hotel_weather
+from cellwise.plans import steps
 from cellwise.plans.steps import load
 
 
@@ -27,7 +27,7 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotel_weather(*_tables(spark, data_dir))
+    return steps.hotel_weather_pairs(spark, data_dir)
 
 
 # -- quarantine --------------------------------------------------------------

@@ -145,3 +145,11 @@ def cell_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`cell_join_inner`, also keeping readings whose cell holds no hotel."""
     return _pairs_without_repair(spark, data_dir, "left")
+
+
+def hotel_weather_pairs(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """The whole job's pairs over the stored tables, without file input or output."""
+    from cellwise.plans.hotel_weather import hotel_weather
+
+    tables = [load(spark, data_dir, t) for t in ("hotels", "weather", "gazetteer")]
+    return hotel_weather(*tables, how=how)
