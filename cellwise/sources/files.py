@@ -117,17 +117,18 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored as one Parquet row group or one CSV file is read by a
     single task, and everything up to the first shuffle (parsing, keying, the
     map-side reduction) would run in that task. Below ``min_partitions`` (default:
-    the session's default parallelism) the rows are dealt round-robin, so exact
-    copies of a row are spread like any other rows; Spark sorts each task's rows
-    before dealing them, so a retried task sends every row to the same partition
-    again. Filters above still reach the scan. Tables read from many splits, as
-    every large table is, are returned unchanged.
+    the session's default parallelism) the rows are hash-partitioned by all
+    columns: deterministic under task retries, free of the sort a round-robin deal
+    needs, and transparent to filters, which still reach the scan. Exact copies
+    of a row share a partition, but only an input smaller than one split per core
+    is ever spread, so that load is bounded by a few splits. Tables read from many
+    splits, as every large table is, are returned unchanged.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *df.columns)
 
 
 def write_table(df: DataFrame, path: str) -> None:
