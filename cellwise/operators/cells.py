@@ -30,8 +30,19 @@ DEFAULT_ROWS_PER_TASK = 200_000
 RESULT_COLUMNS = (*WEATHER_COLUMNS, "geohash", *PLACE_COLUMNS)
 
 
-def hot_cells(places: DataFrame, key: str = "geohash", rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              weight: str | None = None) -> DataFrame:
+def place_records(
+    places: DataFrame, key: str = "geohash", place_columns: tuple[str, ...] = PLACE_COLUMNS, out: str = "_copies"
+) -> DataFrame:
+    """Distinct place records (key and output columns) with how many rows repeat each.
+
+    A partial aggregate: copies collapse map-side, before any shuffle.
+    """
+    return places.groupBy(key, *place_columns).agg(F.count(F.lit(1)).alias(out))
+
+
+def hot_cells(
+    places: DataFrame, key: str = "geohash", rows_per_task: int = DEFAULT_ROWS_PER_TASK, weight: str | None = None
+) -> DataFrame:
     """Cells holding more than ``rows_per_task`` place rows, with the number of salts each needs."""
     load = F.sum(weight) if weight else F.count(F.lit(1))
     return (
@@ -50,6 +61,7 @@ def pair_by_cell(
     reading_columns: tuple[str, ...] = WEATHER_COLUMNS,
     place_columns: tuple[str, ...] = PLACE_COLUMNS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    copies: str | None = None,
 ) -> DataFrame:
     """Pair every reading with every place row of the same cell.
 
@@ -57,16 +69,20 @@ def pair_by_cell(
     NULL never match. ``how`` is ``inner`` or ``left``: a left pairing also keeps
     each reading whose cell has no place, once, with NULL place columns. Output
     columns are the reading columns, the key, then the place columns; a place row
-    repeated n times repeats its pairs n times.
+    repeated n times repeats its pairs n times. When ``places`` already holds
+    distinct records with their repeat count in column ``copies`` (see
+    :func:`place_records`), the collapsing step is skipped.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
-    places = places.where(F.col(key).isNotNull()).select(key, *place_columns)
+    places = places.where(F.col(key).isNotNull())
     readings = readings.select(*reading_columns, key)
     result_cols = [*reading_columns, key, *place_columns]
 
-    # distinct output records with their copy count; copies collapse before the shuffle
-    records = places.groupBy(key, *place_columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if copies is None:
+        records = place_records(places, key, place_columns)
+    else:
+        records = places.select(key, *place_columns, F.col(copies).cast("bigint").alias("_copies"))
     hot = F.broadcast(hot_cells(records, key, rows_per_task, weight="_copies"))
 
     chunk = F.lit(rows_per_task)

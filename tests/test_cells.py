@@ -53,3 +53,14 @@ def test_hot_cell_is_split_across_salts(spark):
     assert counts["h0"] == 12
     assert counts["h9"] == 1
     assert "hx" not in counts
+
+
+def test_precollapsed_records_give_the_same_pairs(spark):
+    from cellwise.operators.cells import place_records
+
+    readings = spark.createDataFrame(READINGS, READING_SCHEMA)
+    places = spark.createDataFrame(PLACES, PLACE_SCHEMA)
+    records = place_records(places, out="copies")
+    for how in ("inner", "left"):
+        got = pair_by_cell(readings, records, how=how, rows_per_task=2, copies="copies")
+        assert_same_rows(got, brute_force(READINGS, PLACES, how), RESULT_COLUMNS)
