@@ -284,3 +284,26 @@ def country_day_weather_of(pairs: DataFrame) -> DataFrame:
 def country_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's pairs summarised per hotel country and day."""
     return country_day_weather_of(_pairs(spark, data_dir))
+
+
+def latest_weather_of(pairs: DataFrame) -> DataFrame:
+    """Per hotel Id, the pair of its most recent day with weather.
+
+    Ties on the day go to the smaller cell key, then the smaller temperatures.
+    Written as one ``min`` over a struct whose first field is the day count
+    negated, so a hotel with very many rows is reduced map-side like any other.
+    """
+    days = F.datediff(F.to_date("wthr_date"), F.lit("1970-01-01").cast("date"))
+    best = F.min(F.struct((-days).alias("_neg_day"), "geohash", "avg_tmpr_c", "avg_tmpr_f", "wthr_date")).alias("_b")
+    return pairs.groupBy("Id").agg(best).select(
+        "Id",
+        F.col("_b.wthr_date").alias("wthr_date"),
+        F.col("_b.geohash").alias("geohash"),
+        F.col("_b.avg_tmpr_c").alias("avg_tmpr_c"),
+        F.col("_b.avg_tmpr_f").alias("avg_tmpr_f"),
+    )
+
+
+def hotel_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's latest weather found by the job: a current-conditions table."""
+    return latest_weather_of(_pairs(spark, data_dir))

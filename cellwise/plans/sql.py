@@ -372,6 +372,12 @@ COUNTRY_DAY_WEATHER = f"""SELECT Country, wthr_date, COUNT(DISTINCT Id) AS hotel
        AVG(TRY_CAST(avg_tmpr_c AS DOUBLE)) AS mean_tmpr_c
 FROM ({HOTEL_WEATHER_PAIRS}) p GROUP BY Country, wthr_date"""
 
+LATEST_WEATHER = f"""SELECT Id, wthr_date, geohash, avg_tmpr_c, avg_tmpr_f FROM (
+    SELECT *, row_number() OVER (PARTITION BY Id
+        ORDER BY wthr_date DESC, geohash NULLS FIRST, avg_tmpr_c NULLS FIRST, avg_tmpr_f NULLS FIRST) AS rn
+    FROM ({HOTEL_WEATHER_PAIRS}) p) t
+WHERE rn = 1"""
+
 # query name -> SQL stating its result
 BY_NAME = {
     "geohash_weather": GEOHASH_WEATHER,
@@ -415,4 +421,5 @@ BY_NAME = {
     "parquet_partitioned_write": OCTOBER_READINGS,
     "geocode_agreement": GEOCODE_AGREEMENT,
     "country_day_weather": COUNTRY_DAY_WEATHER,
+    "hotel_latest_weather": LATEST_WEATHER,
 }

@@ -40,6 +40,7 @@ CASES = {
     "hotel_lines_quarantine": (reports.hotel_lines_quarantine, stated.BAD_FIELD_COUNTS),
     "geocode_agreement": (reports.geocode_agreement, stated.GEOCODE_AGREEMENT),
     "country_day_weather": (reports.country_day_weather, stated.COUNTRY_DAY_WEATHER),
+    "hotel_latest_weather": (reports.hotel_latest_weather, stated.LATEST_WEATHER),
 }
 
 
