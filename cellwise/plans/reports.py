@@ -293,8 +293,11 @@ def latest_weather_of(pairs: DataFrame) -> DataFrame:
     Written as one ``min`` over a struct whose first field is the day count
     negated, so a hotel with very many rows is reduced map-side like any other.
     """
-    days = F.datediff(F.to_date("wthr_date"), F.lit("1970-01-01").cast("date"))
-    best = F.min(F.struct((-days).alias("_neg_day"), "geohash", "avg_tmpr_c", "avg_tmpr_f", "wthr_date")).alias("_b")
+    parsed = F.try_to_timestamp("wthr_date", F.lit("yyyy-MM-dd")).cast("date")
+    days = F.datediff(parsed, F.lit("1970-01-01").cast("date"))
+    # a date that does not parse sorts after every real day
+    newest_first = F.coalesce(-days, F.lit(2**31 - 1))
+    best = F.min(F.struct(newest_first.alias("_neg_day"), "geohash", "avg_tmpr_c", "avg_tmpr_f", "wthr_date")).alias("_b")
     return pairs.groupBy("Id").agg(best).select(
         "Id",
         F.col("_b.wthr_date").alias("wthr_date"),
