@@ -7,9 +7,14 @@ this module sets no master.
 from __future__ import annotations
 
 import argparse
+import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+if not __package__:  # run as a file, as spark-submit does: the package lies one folder up
+    sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+
 from cellwise.plans.hotel_weather import run_hotel_weather
 
 
@@ -24,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--precision", type=int, default=4)
     parser.add_argument("--on-unresolved", choices=("keep", "error"), default="keep")
     parser.add_argument("--on-invalid", choices=("drop", "error"), default="drop")
-    parser.add_argument("--size-session", action="store_true", help="size shuffle settings from the input's bytes")
+    parser.add_argument("--shuffle-partitions", type=int, help="partitions that the largest shuffle starts with")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("cellwise-hotel-weather").getOrCreate()
@@ -39,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         precision=args.precision,
         on_unresolved=args.on_unresolved,
         on_invalid=args.on_invalid,
-        size_session=args.size_session,
+        shuffle_partitions=args.shuffle_partitions,
     )
 
 

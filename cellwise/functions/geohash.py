@@ -150,19 +150,17 @@ def with_cell_key(
     lng_bits, lat_bits = axis_bits(precision)
     gx, gy = f"__{out}_gx", f"__{out}_gy"
     qlat, qlng = _quote(lat), _quote(lng)
+    x, y = grid_index_sql(qlng, LNG_HALF_RANGE, lng_bits), grid_index_sql(qlat, LAT_HALF_RANGE, lat_bits)
+    if not valid_only:
+        # values far outside the axis have no index that fits an integer
+        x, y = (f"CASE WHEN {valid_point_sql(qlat, qlng)} THEN {index} END" for index in (x, y))
     # the grid indexes get their own projection so that the bit extraction reuses them
-    staged = df.withColumns(
-        {
-            gx: F.expr(grid_index_sql(qlng, LNG_HALF_RANGE, lng_bits)),
-            gy: F.expr(grid_index_sql(qlat, LAT_HALF_RANGE, lat_bits)),
-        }
-    )
+    staged = df.withColumns({gx: F.expr(x), gy: F.expr(y)})
     key = key_from_indexes_sql(_quote(gx), _quote(gy), precision)
+    key_col = F.expr(key)
     if valid_only:
         # unreachable fallback: only valid points arrive here, and it makes the key non-nullable
-        key_col = F.coalesce(F.expr(key), F.lit(""))
-    else:
-        key_col = F.when(is_valid_point(lat, lng), F.expr(key))
+        key_col = F.coalesce(key_col, F.lit(""))
     return staged.withColumn(out, key_col).drop(gx, gy)
 
 

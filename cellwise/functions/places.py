@@ -29,13 +29,15 @@ def normalized_place(text: str | Column) -> Column:
 
     Used to spot stored answers that differ from a place text only in case or spacing.
     """
-    lowered = F.lower(_col(text))
+    # one letter for one: lower() alone makes two of the first and another sigma at the end of a word
+    lowered = F.lower(F.translate(_col(text), "İΣ", "iσ"))
     return F.regexp_replace(F.regexp_replace(lowered, r"\p{javaWhitespace}+", " "), r"^ | \z", "")
 
 
 # A double-quoted CSV field: a quote, then anything but a quote or a doubled quote,
 # up to the closing quote (or the end of the line when the quote is never closed).
-_QUOTED_FIELD = r"\"(?:[^\"]|\"\")*(?:\"|\z)"
+# The repeats never give back what they took, so a long field needs no deep stack.
+_QUOTED_FIELD = r"\"[^\"]*+(?:\"\"[^\"]*+)*+(?:\"|\z)"
 
 
 def csv_field_count(line: str | Column) -> Column:

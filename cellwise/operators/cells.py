@@ -9,23 +9,23 @@ The pairing is an equi-join on the cell key. Two things make it hard at scale:
   of copies can itself be large.
 
 So the place side is first collapsed to distinct output records with a copy
-count (a partial aggregate, so copies melt map-side), cells whose load exceeds
-``rows_per_task`` are split into that many salted sub-cells, and the reading
-side of just those cells is replicated once per salt. The table of hot cells is
-broadcast: it has at most ``total place rows / rows_per_task`` rows and at most
-one row per possible cell (2**20 at precision 4). Copies are put back with a
-generator after the join, in chunks of at most ``rows_per_task`` per salt.
+count (a partial aggregate, so copies melt map-side). A cell's load is the pairs it
+makes: place rows times readings. Cells that make more than ``pairs_per_task`` are cut
+into a grid, places one way and readings the other, and each side is repeated along
+the cuts of the other. The table of hot cells is broadcast: it has at most one row per
+map cell (2**20 at precision 4) and only the few that exceed the load. Copies are put
+back with a generator after the join, in chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.operators.hotels import PLACE_COLUMNS
 from cellwise.operators.weather import WEATHER_COLUMNS
 
-DEFAULT_ROWS_PER_TASK = 200_000
+PAIRS_PER_TASK = 20_000_000
 
 RESULT_COLUMNS = (*WEATHER_COLUMNS, "geohash", *PLACE_COLUMNS)
 
@@ -40,16 +40,20 @@ def place_records(
     return places.groupBy(key, *place_columns).agg(F.count(F.lit(1)).alias(out))
 
 
-def hot_cells(
-    places: DataFrame, key: str = "geohash", rows_per_task: int = DEFAULT_ROWS_PER_TASK, weight: str | None = None
-) -> DataFrame:
-    """Cells holding more than ``rows_per_task`` place rows, with the number of salts each needs."""
-    load = F.sum(weight) if weight else F.count(F.lit(1))
+def hot_cells(records: DataFrame, readings: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """Cells that make more than ``pairs_per_task`` pairs, and into how many parts to cut each side.
+
+    ``records`` has the number of place rows in ``_copies``.
+    """
+    places = records.groupBy(key).agg(F.sum("_copies").alias("_places"))
+    loads = places.join(readings.groupBy(key).agg(F.count("*").alias("_readings")), key)
+    parts = F.ceil(F.col("_places") * F.col("_readings") / pairs_per_task)
     return (
-        places.groupBy(key)
-        .agg(load.alias("_load"))
-        .where(F.col("_load") > rows_per_task)
-        .select(key, F.ceil(F.col("_load") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+        loads.where(F.col("_places") * F.col("_readings") > pairs_per_task)
+        .withColumn("_place_parts", F.least(parts, "_places").cast("int"))
+        .withColumn("_reading_parts", F.least(F.ceil(parts / F.col("_place_parts")), "_readings").cast("int"))
+        .withColumn("_chunk_rows", F.greatest(F.lit(1), F.floor(F.col("_places") / F.col("_place_parts"))))
+        .select(key, "_place_parts", "_reading_parts", "_chunk_rows")
     )
 
 
@@ -60,7 +64,7 @@ def pair_by_cell(
     key: str = "geohash",
     reading_columns: tuple[str, ...] = WEATHER_COLUMNS,
     place_columns: tuple[str, ...] = PLACE_COLUMNS,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    pairs_per_task: int = PAIRS_PER_TASK,
     copies: str | None = None,
 ) -> DataFrame:
     """Pair every reading with every place row of the same cell.
@@ -83,35 +87,33 @@ def pair_by_cell(
         records = place_records(places, key, place_columns)
     else:
         records = places.select(key, *place_columns, F.col(copies).cast("bigint").alias("_copies"))
-    hot = F.broadcast(hot_cells(records, key, rows_per_task, weight="_copies"))
+    hot = F.broadcast(hot_cells(records, readings, key, pairs_per_task))
+
+    def numbers(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(parts, F.lit(1)).cast("long") - 1))
 
-    chunk = F.lit(rows_per_task)
-    chunked = (
+    # copies of one record are chunked, so that they can go to several parts
+    chunk = F.coalesce("_chunk_rows", F.col("_copies"))
+    dealt_places = (
         records.join(hot, key, "left")
-        .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("int"))))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))))
         .withColumn("_n", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))
-        .withColumn("_salt", F.pmod(F.xxhash64(key, *place_columns, "_chunk"), F.col("_salts")).cast("int"))
-        .drop("_copies", "_chunk", "_salts")
+        .withColumn("_place_part", F.pmod(F.xxhash64(*place_columns, "_chunk"), F.coalesce("_place_parts", F.lit(1))))
+        .withColumn("_reading_part", numbers("_reading_parts"))
+        .select(key, "_place_part", "_reading_part", "_n", *place_columns)
     )
-    salted_readings = (
+    dealt_readings = (
         readings.join(hot, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
-        .drop("_salts")
+        .withColumn("_reading_part", F.pmod(F.xxhash64(*reading_columns), F.coalesce("_reading_parts", F.lit(1))))
+        .withColumn("_place_part", numbers("_place_parts"))
     )
-    paired = (
-        salted_readings.join(chunked, [key, "_salt"], "inner")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-        .select(*result_cols)
+    paired = dealt_readings.join(dealt_places, [key, "_place_part", "_reading_part"], how)
+    if how == "left":
+        # a hot cell has places, so a reading without one there has only met an empty part
+        paired = paired.where(F.col("_n").isNotNull() | F.col("_place_parts").isNull())
+    return paired.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("_n", F.lit(1))))).select(
+        *result_cols
     )
-    if how == "inner":
-        return paired
-    # readings of cells without any place: an anti join against the distinct place cells
-    place_cells = places.select(key).distinct()
-    unpaired = readings.join(place_cells, key, "left_anti")
-    for c in place_columns:
-        unpaired = unpaired.withColumn(c, F.lit(None).cast(places.schema[c].dataType))
-    return paired.unionByName(unpaired.select(*result_cols))
 
 
 def cell_load(places: DataFrame, readings: DataFrame, key: str = "geohash", id_col: str = "Id") -> DataFrame:

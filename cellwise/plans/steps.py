@@ -17,12 +17,11 @@ from cellwise.operators import hotels as hotels_op
 from cellwise.operators import weather as weather_op
 from cellwise.operators.hotels import HOTEL_COLUMNS
 from cellwise.operators.weather import WEATHER_COLUMNS
-from cellwise.sources.files import spread_input
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one stored table of ``data_dir`` (spread over the cores when stored in few splits)."""
-    return spread_input(spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet"))
+    """Read one stored table of ``data_dir``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 # -- cell keys ---------------------------------------------------------------
@@ -62,11 +61,13 @@ def geohash_precision(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
     )
-    staged = points
-    for p in range(1, MAX_PRECISION + 1):
-        staged = with_cell_key(staged, out=f"_p{p}", precision=p, valid_only=True)
+    # a cell's key starts with the keys of the larger cells around it
+    staged = with_cell_key(points, out="_key", precision=MAX_PRECISION, valid_only=True)
     entries = F.array(
-        *[F.struct(F.lit(p).alias("precision"), F.col(f"_p{p}").alias("geohash")) for p in range(1, MAX_PRECISION + 1)]
+        *[
+            F.struct(F.lit(p).alias("precision"), F.substring("_key", 1, p).alias("geohash"))
+            for p in range(1, MAX_PRECISION + 1)
+        ]
     )
     return staged.select("lat", "lng", F.inline(entries))
 

@@ -111,24 +111,14 @@ def write_partitioned(
     )
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread a table that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one Parquet row group or one CSV file is read by a
-    single task, and everything up to the first shuffle (parsing, keying, the
-    map-side reduction) would run in that task. Below ``min_partitions`` (default:
-    the session's default parallelism) the rows are hash-partitioned by all
-    columns: deterministic under task retries, free of the sort a round-robin deal
-    needs, and transparent to filters, which still reach the scan. Exact copies
-    of a row share a partition, but only an input smaller than one split per core
-    is ever spread, so that load is bounded by a few splits. Tables read from many
-    splits, as every large table is, are returned unchanged.
+def spread_input(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Hash-spread a table over ``partitions`` tasks; None leaves it as it is read.
+
+    For a small table stored as one Parquet row group or CSV file, whose parsing and
+    keying would otherwise run in a single task. It shuffles the whole table, so leave
+    it out for tables that are read from many splits.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *df.columns)
+    return df if partitions is None else df.repartition(partitions, *df.columns)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -39,15 +39,15 @@ def test_pairs_equal_brute_force_with_and_without_salting(spark):
     places = spark.createDataFrame(PLACES, PLACE_SCHEMA)
     for how in ("inner", "left"):
         expected = brute_force(READINGS, PLACES, how)
-        for rows_per_task in (1, 2, 3, 1000):
-            got = pair_by_cell(readings, places, how=how, rows_per_task=rows_per_task)
+        for pairs_per_task in (1, 2, 3, 1000):
+            got = pair_by_cell(readings, places, how=how, pairs_per_task=pairs_per_task)
             assert_same_rows(got, expected, RESULT_COLUMNS)
 
 
 def test_hot_cell_is_split_across_salts(spark):
     readings = spark.createDataFrame(READINGS, READING_SCHEMA)
     places = spark.createDataFrame(PLACES, PLACE_SCHEMA)
-    got = pair_by_cell(readings, places, rows_per_task=2)
+    got = pair_by_cell(readings, places, pairs_per_task=2)
     counts = Counter(r.Id for r in got.collect())
     # h0 appears on 6 rows and pairs with both days of its cell
     assert counts["h0"] == 12
@@ -62,5 +62,18 @@ def test_precollapsed_records_give_the_same_pairs(spark):
     places = spark.createDataFrame(PLACES, PLACE_SCHEMA)
     records = place_records(places, out="copies")
     for how in ("inner", "left"):
-        got = pair_by_cell(readings, records, how=how, rows_per_task=2, copies="copies")
+        got = pair_by_cell(readings, records, how=how, pairs_per_task=2, copies="copies")
         assert_same_rows(got, brute_force(READINGS, PLACES, how), RESULT_COLUMNS)
+
+
+def test_cell_with_one_hotel_and_many_days_is_split(spark):
+    from cellwise.operators.cells import hot_cells, place_records
+
+    # made-up readings: one for each of 40 days
+    readings = [(str(d), None, 1.0, 1.0, f"day {d}", "2016", "8", str(d), "s00t") for d in range(40)]
+    places = [("h1", "Only", "US", "Town", None, "s00t")]
+    left, right = spark.createDataFrame(readings, READING_SCHEMA), spark.createDataFrame(places, PLACE_SCHEMA)
+    hot = hot_cells(place_records(right), left, "geohash", pairs_per_task=10).first()
+    assert (hot["_place_parts"], hot["_reading_parts"]) == (1, 4)
+    got = pair_by_cell(left, right, how="left", pairs_per_task=10)
+    assert_same_rows(got, brute_force(readings, places, "left"), RESULT_COLUMNS)

@@ -113,3 +113,11 @@ def test_join_key_is_not_nullable_and_not_inlined_into_filters(spark):
     for line in plan.splitlines():
         if "Filter" in line:
             assert "FLOOR" not in line.upper(), line
+
+
+def test_values_far_outside_the_axes_have_no_cell(spark):
+    bad = [float("inf"), float("-inf"), float("nan"), 1e300, -1e300]
+    rows = [(v, 10.0) for v in bad] + [(10.0, v) for v in bad] + [(10.0, 10.0)]
+    got = with_cell_key(spark.createDataFrame(rows, "lat double, lng double")).collect()
+    assert [r.geohash for r in got[:-1]] == [None] * 10
+    assert got[-1].geohash == "s1z0"
