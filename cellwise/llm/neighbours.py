@@ -31,7 +31,7 @@ NEAREST = 5
 PART_ROWS = 2_000
 CHUNK_ROWS = 20_000
 #: Vectors that the parts are learnt from, their neighbours in the graph and the parts at most.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 5_000
 GRAPH_NEIGHBOURS = 10
 MOST_PARTS = 256
 #: Share of the sample's neighbours that must lie in the parts a query visits.
@@ -45,8 +45,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(unit: np.ndarray, most: int = GRAPH_NEIGHBOURS) -> np.ndarray:
     """The rows nearest to each row, without itself."""
     most, found = min(most, len(unit) - 1), []
-    for start in range(0, len(unit), 1024):
-        near = unit[start : start + 1024] @ unit.T
+    for start in range(0, len(unit), 256):
+        near = unit[start : start + 256] @ unit.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, most - 1, axis=1)[:, :most])
     return np.concatenate(found)
