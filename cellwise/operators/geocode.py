@@ -3,8 +3,8 @@
 Stored answers (a *gazetteer*) are a table ``(place_query, candidate_rank, lat, lng)``
 with one or more candidates per text. A live geocoder is any Python callable the
 caller supplies; it is only ever sent distinct texts, from a bounded number of
-tasks, and its answers come back in the gazetteer's shape so they can be stored
-and joined from then on.
+tasks. Its replies tell places it does not know from requests that failed, and the
+answers in them can be stored in the gazetteer's shape and joined from then on.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from cellwise.functions.places import normalized_place
 
 GAZETTEER_COLUMNS = ("place_query", "candidate_rank", "lat", "lng")
-ANSWER_SCHEMA = "place_query string, candidate_rank int, lat double, lng double"
+REPLY_SCHEMA = "place_query string, status int, positions array<struct<lat: double, lng: double>>"
+#: Status of a reply to a request that succeeded, whether or not it found the place.
+ANSWERED = 200
 
 
 def usable_candidates(gazetteer: DataFrame) -> DataFrame:
@@ -96,54 +98,85 @@ def near_miss_texts(texts: DataFrame, gazetteer: DataFrame, place_col: str = "pl
 
 
 Resolver = Callable[[str], "Iterable[tuple[float, float]] | tuple[float, float] | None"]
+#: From a table of distinct texts (``place_query``) to replies, one row per text at most.
+Geocoder = Callable[[DataFrame], DataFrame]
 
 
-def geocode_with(
-    places: DataFrame,
-    make_resolver: Callable[[], Resolver],
-    place_col: str = "place_query",
-    parallelism: int = 8,
-) -> DataFrame:
-    """Ask a caller-supplied geocoder for each distinct text of ``places[place_col]``.
+class RequestFailed(Exception):
+    """Raised by a resolver whose service answered a request with an error status."""
+
+    def __init__(self, status: int):
+        super().__init__(f"geocoder request failed with status {status}")
+        self.status = status
+
+
+def calling(make_resolver: Callable[[], Resolver], parallelism: int = 8) -> Geocoder:
+    """A geocoder that calls Python code for each text.
 
     ``make_resolver()`` is called once per task and returns a function from a text
-    to ``None`` (no answer), one ``(lat, lng)`` pair, or a list of pairs ranked
-    best first. Texts are deduplicated by Spark first, then spread over
-    ``parallelism`` tasks, which bounds the number of concurrent requests. A
-    resolver that raises for a text gives no answer for that text rather than
-    failing the job.
-
-    Returns rows in the gazetteer's shape, ``place_query, candidate_rank, lat, lng``,
-    one per candidate, so they can be stored as answers. Because the geocoder is a
-    side effect, callers should write this result out before joining to it.
+    to ``None`` (no such place), one ``(lat, lng)`` pair, or a list of pairs ranked
+    best first. ``parallelism`` tasks bound the number of concurrent requests. A
+    request that raises does not end the job: its reply has the status of a
+    :class:`RequestFailed`, or none for any other error, such as a timeout.
     """
-    texts = (
-        places.select(F.col(place_col).alias("place_query"))
-        .where(F.col("place_query").isNotNull())
-        .distinct()
-        .repartition(parallelism, "place_query")
-    )
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolve = make_resolver()
+
+        def reply(text: str) -> tuple[int | None, list[dict]]:
+            try:
+                answer = resolve(text)
+            except RequestFailed as failure:
+                return failure.status, []
+            except Exception:
+                return None, []
+            pairs = [answer] if isinstance(answer, tuple) and not isinstance(answer[0], tuple) else answer or []
+            return ANSWERED, [{"lat": lat, "lng": lng} for lat, lng in pairs]
+
         for batch in batches:
-            rows = []
-            for text in batch["place_query"]:
-                try:
-                    answer = resolve(text)
-                except Exception:
-                    answer = None
-                if answer is None:
-                    continue
-                if isinstance(answer, tuple) and len(answer) == 2 and not isinstance(answer[0], tuple):
-                    answer = [answer]
-                for rank, (lat, lng) in enumerate(answer, start=1):
-                    rows.append((text, rank, None if lat is None else float(lat), None if lng is None else float(lng)))
-            yield pd.DataFrame(rows, columns=list(GAZETTEER_COLUMNS)).astype(
-                {"candidate_rank": "int32", "lat": "float64", "lng": "float64"}
+            replies = [reply(text) for text in batch["place_query"]]
+            yield pd.DataFrame(
+                {
+                    "place_query": batch["place_query"],
+                    "status": pd.array([status for status, _ in replies], "Int32"),
+                    "positions": [positions for _, positions in replies],
+                }
             )
 
-    return texts.mapInPandas(ask, ANSWER_SCHEMA)
+    return lambda texts: texts.repartition(parallelism, "place_query").mapInPandas(ask, REPLY_SCHEMA)
+
+
+def recorded(replies: DataFrame) -> Geocoder:
+    """A geocoder that gives the replies of an earlier run. Repeated rows of a text are copies."""
+    return lambda texts: replies.join(texts, "place_query", "left_semi").dropDuplicates(["place_query"])
+
+
+def ask_geocoder(places: DataFrame, geocoder: Geocoder, place_col: str = "place_query") -> DataFrame:
+    """Send each distinct text of ``places[place_col]`` to a geocoder once.
+
+    Returns ``place_query, status, positions``, one row per text the geocoder replied to. As
+    requests cost money, write the result out before joining to it. A task that
+    Spark has to repeat asks for its texts again.
+    """
+    texts = places.select(F.col(place_col).alias("place_query")).where(F.col("place_query").isNotNull()).distinct()
+    return geocoder(texts).select("place_query", "status", "positions")
+
+
+def answers_of(replies: DataFrame) -> DataFrame:
+    """The positions of successful replies as stored answers, ranked from 1."""
+    found = replies.where(F.col("status") == ANSWERED).select("place_query", F.posexplode("positions").alias("_at", "_p"))
+    return found.select("place_query", (F.col("_at") + 1).alias("candidate_rank"), "_p.lat", "_p.lng")
+
+
+def with_request_state(places: DataFrame, replies: DataFrame) -> DataFrame:
+    """Append ``status`` and ``failed`` to rows with a ``place_query``.
+
+    A request failed if its reply has an error status or never came (status NULL). A
+    place that the geocoder looked for and did not find is no failure.
+    """
+    state = replies.select("place_query", "status")
+    failed = ~F.col("status").eqNullSafe(F.lit(ANSWERED))
+    return places.join(state, "place_query", "left").withColumn("failed", failed)
 
 
 def refresh_answers(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -237,12 +237,12 @@ def cell_hotel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def _great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> F.Column:
+def _great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str, radius: float = EARTH_RADIUS_KM) -> F.Column:
     """Haversine distance in kilometres between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+    return F.lit(2 * radius) * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
 
 
 def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +271,32 @@ def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misplaced_hotels_of(enriched: DataFrame, farther_than_km: float = 100.0) -> DataFrame:
+    """Hotel rows far from the other hotels of their city, such as ones with swapped coordinates.
+
+    ``enriched`` has the hotel columns and their cell. A city's centre is the median latitude and
+    the median longitude of its rows. The exact median is a partial aggregate that counts
+    distinct values, so a city with very many hotels is reduced before the shuffle.
+    """
+    placed = hotels_op.parse_coordinates(enriched.where(F.col("geohash").isNotNull()))
+    placed = placed.select("Id", "Country", "City", "lat", "lng")
+    centres = placed.groupBy(F.col("Country").alias("_country"), F.col("City").alias("_city")).agg(
+        F.percentile("lat", 0.5).alias("_lat"), F.percentile("lng", 0.5).alias("_lng")
+    )
+    same_city = F.col("Country").eqNullSafe(F.col("_country")) & F.col("City").eqNullSafe(F.col("_city"))
+    return (
+        placed.join(centres, same_city)
+        .withColumn("distance_km", _great_circle_km("lat", "lng", "_lat", "_lng", radius=6371.0))
+        .where(F.col("distance_km") > farther_than_km)
+        .select("Id", "Country", "City", "lat", "lng", "distance_km")
+    )
+
+
+def hotels_misplaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels whose coordinates lie over 100 km from their city's centre and so get another place's weather."""
+    return misplaced_hotels_of(steps.hotels_enrich(spark, data_dir))
+
+
 def country_day_weather_of(pairs: DataFrame) -> DataFrame:
     """Per hotel country and day: hotels with weather, pairs, and the mean temperature
     in degrees Celsius over the pairs (readings without a temperature are left out)."""

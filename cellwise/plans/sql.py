@@ -368,6 +368,28 @@ SELECT Country, COUNT(*) AS checked_rows, COUNT(*) FILTER (WHERE answer_cell = o
         + cos(radians(lat)) * cos(radians(a_lat)) * pow(sin((radians(a_lng) - radians(lng)) / 2), 2)))) AS mean_km
 FROM checked GROUP BY Country"""
 
+FAILED_REQUESTS = f"""WITH waiting AS (
+    SELECT {_PLACE} AS place_query, COUNT(*) AS hotel_rows FROM hotels
+    WHERE {_missing('Latitude')} OR {_missing('Longitude')} GROUP BY 1
+)
+SELECT place_query, status, hotel_rows
+FROM waiting LEFT JOIN (SELECT DISTINCT place_query, status FROM geocoder_replies) r USING (place_query)
+WHERE status IS DISTINCT FROM 200"""
+
+MISPLACED_HOTELS = f"""WITH placed AS (
+    SELECT Id, Country, City, {_parse('Latitude')} AS lat, {_parse('Longitude')} AS lng
+    FROM ({ENRICHED_HOTELS}) e WHERE geohash IS NOT NULL
+),
+centred AS (
+    SELECT *, median(lat) OVER city AS mid_lat, median(lng) OVER city AS mid_lng
+    FROM placed WINDOW city AS (PARTITION BY Country, City)
+)
+SELECT Id, Country, City, lat, lng, distance_km FROM (
+    SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(mid_lat) - radians(lat)) / 2), 2)
+        + cos(radians(lat)) * cos(radians(mid_lat)) * pow(sin((radians(mid_lng) - radians(lng)) / 2), 2)))) AS distance_km
+    FROM centred) d
+WHERE distance_km > 100"""
+
 COUNTRY_DAY_WEATHER = f"""SELECT Country, wthr_date, COUNT(DISTINCT Id) AS hotels, COUNT(*) AS pairs,
        AVG(TRY_CAST(avg_tmpr_c AS DOUBLE)) AS mean_tmpr_c
 FROM ({HOTEL_WEATHER_PAIRS}) p GROUP BY Country, wthr_date"""
@@ -420,6 +442,8 @@ BY_NAME = {
     "parquet_scan": STORED_READINGS,
     "parquet_partitioned_write": OCTOBER_READINGS,
     "geocode_agreement": GEOCODE_AGREEMENT,
+    "geocode_failures": FAILED_REQUESTS,
+    "hotels_misplaced": MISPLACED_HOTELS,
     "country_day_weather": COUNTRY_DAY_WEATHER,
     "hotel_latest_weather": LATEST_WEATHER,
 }

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +19,7 @@ DAY_PARTITIONS = ("year", "month", "day")
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
+    "enforceSchema": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,7 +30,8 @@ CSV_READ_OPTIONS = {
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None, **options) -> DataFrame:
     """Read headed CSV files (a file, a folder of files or a list of either) as all-text columns.
 
-    Column names come from the header line. Empty fields read as NULL, ``NA`` stays
+    Column names come from the header line. All files must name the same columns in the same
+    order: one that does not fails the job, named, rather than being read by position. Empty fields read as NULL, ``NA`` stays
     text, short records are padded with NULL and fields beyond the header's count
     are dropped. A header line repeated inside a file is an ordinary record.
     Extra keyword arguments are passed to Spark's CSV reader.
@@ -45,19 +48,20 @@ def read_partitioned_parquet(
     partition_columns: Sequence[str] = DAY_PARTITIONS,
     data_schema: StructType | None = None,
     columns: Sequence[str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Read a Parquet store split into ``column=value`` folders, partition values kept as text.
 
     Spark would otherwise infer ``day=01`` as the integer 1; an explicit text type
     returns folder values exactly as written. Filters on the partition columns
     prune folders before any file is opened. ``columns`` sets the output order
-    (default: data columns, then partition columns).
+    (default: data columns, then partition columns). ``folder`` reads only that part of the store.
     """
     if data_schema is None:
         data_schema = spark.read.parquet(path).schema
     fields = [f for f in data_schema.fields if f.name not in partition_columns]
     schema = StructType(fields + [StructField(c, StringType(), True) for c in partition_columns])
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    df = spark.read.schema(schema).option("basePath", path).parquet(folder or path)
     return df.select(*columns) if columns else df
 
 
@@ -69,12 +73,22 @@ def read_partition(
     data_schema: StructType | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read one partition of a store (for example one day) by filtering on its folder values.
+    """Read one partition of a store (for example one day) by its folder values.
 
-    The filter is on partition columns only, so Spark lists and opens only the
-    matching folder.
+    Spark lists only the folder that the leading partition columns name, not the whole
+    store, so pass ``data_schema`` as well. A folder that does not exist has no rows.
     """
-    df = read_partitioned_parquet(spark, path, partition_columns, data_schema, columns)
+    folder = path.rstrip("/")
+    for c in partition_columns:
+        if not str(values.get(c, "")).isalnum():  # not given, or escaped in folder names
+            break
+        folder += f"/{c}={values[c]}"
+    try:
+        df = read_partitioned_parquet(spark, path, partition_columns, data_schema, columns, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_partitioned_parquet(spark, path, partition_columns, data_schema, columns)
     cond = F.lit(True)
     for c, v in values.items():
         cond = cond & (F.col(c) == F.lit(str(v)))

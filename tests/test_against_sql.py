@@ -39,6 +39,7 @@ CASES = {
     "unresolved_places": (reports.unresolved_places, stated.UNRESOLVED_PLACES),
     "hotel_lines_quarantine": (reports.hotel_lines_quarantine, stated.BAD_FIELD_COUNTS),
     "geocode_agreement": (reports.geocode_agreement, stated.GEOCODE_AGREEMENT),
+    "hotels_misplaced": (reports.hotels_misplaced, stated.MISPLACED_HOTELS),
     "country_day_weather": (reports.country_day_weather, stated.COUNTRY_DAY_WEATHER),
     "hotel_latest_weather": (reports.hotel_latest_weather, stated.LATEST_WEATHER),
 }

@@ -1,5 +1,15 @@
-from cellwise.operators.geocode import first_candidates, geocode_with, rank_ties, refresh_answers
+from cellwise.operators.geocode import (
+    RequestFailed,
+    answers_of,
+    ask_geocoder,
+    calling,
+    first_candidates,
+    rank_ties,
+    recorded,
+    refresh_answers,
+)
 from cellwise.operators.hotels import fill_coordinates, unusable_hotels
+from cellwise.plans.geocoding import failed_requests, geocode_missing_places, refresh_gazetteer
 from tests.helpers import assert_same_rows
 
 GAZ = "place_query string, candidate_rank int, lat double, lng double"
@@ -49,12 +59,12 @@ def test_fill_replaces_both_coordinates_of_incomplete_rows_only(spark):
     assert_same_rows(unusable_hotels(hotels, gaz).select("Id", "reason"), [("3", "unresolved")])
 
 
-def test_geocoder_is_asked_once_per_distinct_text_and_survives_errors(spark, tmp_path):
-    places = spark.createDataFrame([("p1",), ("p1",), ("p2",), ("boom",), ("none",), (None,)], "place_query string")
+def test_geocoder_is_asked_once_per_distinct_text_and_errors_are_told_from_misses(spark, tmp_path):
+    places = spark.createDataFrame([("p1",), ("p1",), ("p2",), ("boom",), ("busy",), ("none",), (None,)], "place_query string")
     log = tmp_path / "asked"
     log.mkdir()
 
-    # a made-up geocoder: records each question as a file, fails on one text, misses another
+    # a made-up geocoder: records each question as a file, fails on two texts, misses another
     def make_resolver():
         import os
         import uuid
@@ -62,17 +72,61 @@ def test_geocoder_is_asked_once_per_distinct_text_and_survives_errors(spark, tmp
         def resolve(text):
             open(os.path.join(str(log), f"{text}-{uuid.uuid4().hex}"), "w").close()
             if text == "boom":
-                raise RuntimeError("service down")
+                raise TimeoutError("service down")
+            if text == "busy":
+                raise RequestFailed(429)
             if text == "none":
                 return None
             return [(1.0, 2.0), (3.0, 4.0)] if text == "p1" else (5.0, 6.0)
 
         return resolve
 
-    answers = geocode_with(places, make_resolver, parallelism=3)
-    assert_same_rows(answers, [("p1", 1, 1.0, 2.0), ("p1", 2, 3.0, 4.0), ("p2", 1, 5.0, 6.0)])
+    ask_geocoder(places, calling(make_resolver, parallelism=3)).write.parquet(str(tmp_path / "replies"))
+    replies = spark.read.parquet(str(tmp_path / "replies"))
+    assert_same_rows(
+        replies.select("place_query", "status"), [("p1", 200), ("p2", 200), ("none", 200), ("boom", None), ("busy", 429)]
+    )
+    assert_same_rows(answers_of(replies), [("p1", 1, 1.0, 2.0), ("p1", 2, 3.0, 4.0), ("p2", 1, 5.0, 6.0)])
     asked = sorted(name.split("-")[0] for name in __import__("os").listdir(log))
-    assert asked == ["boom", "none", "p1", "p2"]
+    assert asked == ["boom", "busy", "none", "p1", "p2"]
+
+
+# made-up hotels without coordinates and a geocoder's replies to them; nothing came back for D
+WAITING = [(str(i), name, "US", "X", "1 St", "NA", None) for i, name in enumerate("AABCCD")] + [
+    ("9", "E", "US", "X", "1 St", "1.0", "2.0")
+]
+REPLIES = [
+    ("A, 1 St, X, US", 200, [(None, None), (8.0, 9.0)]),
+    ("B, 1 St, X, US", 200, []),
+    ("C, 1 St, X, US", 500, []),
+    ("C, 1 St, X, US", 500, []),
+    ("E, 1 St, X, US", 402, []),
+]
+REPLY = "place_query string, status int, positions array<struct<lat: double, lng: double>>"
+
+
+def test_failed_requests_are_told_from_unknown_places(spark, tmp_path):
+    hotels, replies = spark.createDataFrame(WAITING, HOTELS), spark.createDataFrame(REPLIES, REPLY)
+    resolved = geocode_missing_places(spark, hotels, recorded(replies), str(tmp_path / "replies"))
+    assert_same_rows(
+        resolved,
+        [
+            ("A, 1 St, X, US", 8.0, 9.0, True, 200, False),
+            ("B, 1 St, X, US", None, None, False, 200, False),
+            ("C, 1 St, X, US", None, None, False, 500, True),
+            ("D, 1 St, X, US", None, None, False, None, True),
+        ],
+        ["place_query", "lat", "lng", "resolved", "status", "failed"],
+    )
+    assert_same_rows(failed_requests(hotels, resolved), [("C, 1 St, X, US", 500, 2), ("D, 1 St, X, US", None, 1)])
+
+
+def test_refresh_asks_only_for_texts_without_an_answer(spark, tmp_path):
+    stored = spark.createDataFrame([("A, 1 St, X, US", 1, 4.0, 4.0), ("B, 1 St, X, US", 1, None, None)], GAZ)
+    replies = spark.createDataFrame([(text, 200, [(7.0, 7.0)]) for text in ("A, 1 St, X, US", "B, 1 St, X, US")], REPLY)
+    out = str(tmp_path / "answers")
+    refresh_gazetteer(spark, spark.createDataFrame(WAITING, HOTELS), stored, recorded(replies), str(tmp_path / "replies"), out)
+    assert_same_rows(spark.read.parquet(out), [("A, 1 St, X, US", 1, 4.0, 4.0), ("B, 1 St, X, US", 1, 7.0, 7.0)])
 
 
 def test_refresh_replaces_whole_texts(spark):
