@@ -32,8 +32,8 @@ from cellwise.llm.words import count_words
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 
-#: Bands of the ranking within a source; a task sorts one band at most.
-BANDS = 1 << 16
+#: Bands of the ranking within a source. One task adds up a source's bands, another sorts one band.
+BANDS = 1 << 12
 
 #: Share of the room that a source's preference between its documents may use.
 TILT = 0.5
