@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 # U+001C..U+001F. The empty text matches as well.
 _BLANK = r"^\p{javaWhitespace}*\z"
 
-# Text a Java double parser accepts once ASCII spaces and control characters are
-# trimmed from both ends: optional sign, then NaN, Infinity or a decimal number
-# with optional exponent and an optional type suffix.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?\z"
-_NAN = r"^[+-]?NaN\z"
-_INFINITY = r"^[+-]?Infinity\z"
+# Text a Java double parser accepts: between ASCII spaces and control characters an optional
+# sign, then NaN, Infinity or a decimal number with optional exponent and type suffix. Spark's cast
+# reads all of these, and others such as hexadecimal numbers that do not count.
+_NUMBER = r"^[\x00-\x20]*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?)[\x00-\x20]*\z"
 
 MISSING_MARKER = "NA"
 
@@ -46,14 +43,8 @@ def parse_coordinate(text: str | Column) -> Column:
 
     No range check is made; ``95.0`` parses to 95.0.
     """
-    t = F.regexp_replace(_col(text), _EDGE_CONTROL, "")
-    unsigned_suffix = F.regexp_replace(t, r"[fFdD]\z", "")
-    negative = t.startswith("-")
-    return (
-        F.when(t.rlike(_NUMBER), unsigned_suffix.try_cast("double"))
-        .when(t.rlike(_NAN), F.lit(float("nan")))
-        .when(t.rlike(_INFINITY), F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
+    t = _col(text)
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def coordinate_text(value: str | Column) -> Column:

@@ -97,19 +97,21 @@ def in_range_sql(lat: str, lng: str) -> str:
     )
 
 
-def cell_key_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
-    """SQL for the key of a point already known to be valid (no validity test)."""
+def geohash_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
+    """SQL for the key of any point: NULL when the point is not valid.
+
+    No part of the key stands under a condition, so that Spark computes each grid
+    index once however often the key's characters use it. Points beyond the grid are moved
+    to its edge to keep the arithmetic in range; an added NULL then voids their key.
+    """
     lng_bits, lat_bits = axis_bits(precision)
-    return key_from_indexes_sql(
-        grid_index_sql(lng, LNG_HALF_RANGE, lng_bits),
-        grid_index_sql(lat, LAT_HALF_RANGE, lat_bits),
-        precision,
-    )
 
+    def index(value: str, half_range: int, bits: int) -> str:
+        clipped = f"GREATEST(LEAST({value}, {_double(half_range)}), {_double(-half_range)})"
+        return grid_index_sql(clipped, half_range, bits)
 
-def geohash_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
-    """SQL for the key of any point: NULL when the point is not valid."""
-    return f"CASE WHEN {valid_point_sql(lat, lng)} THEN {cell_key_sql(lat, lng, precision)} END"
+    key = key_from_indexes_sql(index(lng, LNG_HALF_RANGE, lng_bits), index(lat, LAT_HALF_RANGE, lat_bits), precision)
+    return f"concat({key}, CASE WHEN {valid_point_sql(lat, lng)} THEN '' END)"
 
 
 def _quote(name: str) -> str:

@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.functions.geohash import DEFAULT_PRECISION
 from cellwise.operators.hotels import PLACE_COLUMNS
-from cellwise.operators.weather import WEATHER_COLUMNS
+from cellwise.operators.weather import DAY_COLUMNS, WEATHER_COLUMNS, keyed_readings, one_per_cell_day
 
 PAIRS_PER_TASK = 20_000_000
 
@@ -40,13 +41,34 @@ def place_records(
     return places.groupBy(key, *place_columns).agg(F.count(F.lit(1)).alias(out))
 
 
-def hot_cells(records: DataFrame, readings: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+def place_cells(records: DataFrame, key: str) -> DataFrame:
+    """The cells that hold places, with their number of place rows, given in ``_copies`` of the records."""
+    return records.groupBy(key).agg(F.sum("_copies").alias("_places"))
+
+
+def readings_near_places(keyed: DataFrame, records: DataFrame, key: str = "geohash") -> DataFrame:
+    """Only the readings whose map area holds a place, dropped before anything is shuffled.
+
+    Areas are the cells of the default precision, or the larger ones that keys are cut to. There are at most
+    2**20 of them, so the table of areas can be broadcast at any size of the data.
+    """
+    area = F.substring(key, 1, DEFAULT_PRECISION)
+    # the condition always holds; it keeps the counts in, so that Spark finds the same aggregate below the pairing and runs it once
+    areas = place_cells(records, key).where("_places > 0").select(area.alias("_area")).distinct()
+    return keyed.join(F.broadcast(areas), area == F.col("_area"), "left_semi")
+
+
+def hot_cells(
+    records: DataFrame, readings: DataFrame, key: str, pairs_per_task: int, reading_counts: DataFrame | None = None
+) -> DataFrame:
     """Cells that make more than ``pairs_per_task`` pairs, and into how many parts to cut each side.
 
-    ``records`` has the number of place rows in ``_copies``.
+    ``records`` has the number of place rows in ``_copies``. The readings are counted
+    unless ``reading_counts`` has each cell's number in ``_readings``.
     """
-    places = records.groupBy(key).agg(F.sum("_copies").alias("_places"))
-    loads = places.join(readings.groupBy(key).agg(F.count("*").alias("_readings")), key)
+    if reading_counts is None:
+        reading_counts = readings.groupBy(key).agg(F.count("*").alias("_readings"))
+    loads = place_cells(records, key).join(reading_counts, key)
     parts = F.ceil(F.col("_places") * F.col("_readings") / pairs_per_task)
     return (
         loads.where(F.col("_places") * F.col("_readings") > pairs_per_task)
@@ -66,6 +88,7 @@ def pair_by_cell(
     place_columns: tuple[str, ...] = PLACE_COLUMNS,
     pairs_per_task: int = PAIRS_PER_TASK,
     copies: str | None = None,
+    reading_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Pair every reading with every place row of the same cell.
 
@@ -75,7 +98,8 @@ def pair_by_cell(
     columns are the reading columns, the key, then the place columns; a place row
     repeated n times repeats its pairs n times. When ``places`` already holds
     distinct records with their repeat count in column ``copies`` (see
-    :func:`place_records`), the collapsing step is skipped.
+    :func:`place_records`), the collapsing step is skipped. ``reading_counts`` (the
+    key and ``_readings``) saves counting the readings when that can be had for less.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
@@ -87,7 +111,7 @@ def pair_by_cell(
         records = place_records(places, key, place_columns)
     else:
         records = places.select(key, *place_columns, F.col(copies).cast("bigint").alias("_copies"))
-    hot = F.broadcast(hot_cells(records, readings, key, pairs_per_task))
+    hot = F.broadcast(hot_cells(records, readings, key, pairs_per_task, reading_counts))
 
     def numbers(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(parts, F.lit(1)).cast("long") - 1))
@@ -116,13 +140,35 @@ def pair_by_cell(
     )
 
 
-def cell_load(places: DataFrame, readings: DataFrame, key: str = "geohash", id_col: str = "Id") -> DataFrame:
-    """Per place cell: place rows, distinct ids, days with a kept reading and the pairs they make."""
-    per_cell = (
-        places.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("hotel_rows"), F.count_distinct(id_col).alias("hotel_ids"))
+def pair_weather(
+    weather: DataFrame,
+    places: DataFrame,
+    how: str = "inner",
+    precision: int = DEFAULT_PRECISION,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    on_invalid: str = "drop",
+) -> DataFrame:
+    """Keeps one reading per cell and day, and pairs it with every place row of its cell.
+
+    ``places`` carry their cell key. An inner pairing first drops the readings of areas without
+    places. A cell has as many kept readings as days, so its load is known without making the choice twice.
+    """
+    keyed = keyed_readings(weather, precision=precision, on_invalid=on_invalid)
+    records = place_records(places)
+    if how == "inner":
+        keyed = readings_near_places(keyed, records)
+    days = keyed.groupBy("geohash").agg(F.count_distinct(*[F.coalesce(c, F.lit("")) for c in DAY_COLUMNS]).alias("_readings"))
+    return pair_by_cell(
+        one_per_cell_day(keyed), records, how, pairs_per_task=pairs_per_task, copies="_copies", reading_counts=days
     )
+
+
+def cell_load(places: DataFrame, readings: DataFrame, key: str = "geohash", id_col: str = "Id") -> DataFrame:
+    """Per place cell: place rows, distinct ids, days with a reading and the pairs they make.
+
+    Both tables have a cell key in every row.
+    """
+    per_cell = places.groupBy(key).agg(F.count(F.lit(1)).alias("hotel_rows"), F.count_distinct(id_col).alias("hotel_ids"))
     days = readings.groupBy(key).agg(F.count_distinct("year", "month", "day").alias("reading_days"))
     return (
         per_cell.join(days, key, "left")

@@ -162,19 +162,16 @@ def readings_without_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotels_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel ids none of whose rows gets weather, and whether any of them has a cell."""
     hotels, weather, gazetteer = _tables(spark, data_dir)
-    enriched = hotels_op.enrich_hotels(hotels, gazetteer)
-    reading_cells = weather_op.kept_readings(weather).select("geohash").distinct().withColumn("_hit", F.lit(True))
-    # rows without a cell cannot match; keeping them out of the join keeps their NULL key
-    # from landing in a single shuffle partition
-    keyed = enriched.where(F.col("geohash").isNotNull()).join(reading_cells, "geohash", "left")
-    unkeyed = enriched.where(F.col("geohash").isNull()).withColumn("_hit", F.lit(None).cast("boolean"))
+    filled = hotels_op.fill_coordinates(hotels, gazetteer)
+    # rows without a cell cannot match, and only rows that may have one carry a key into the join
+    placed = hotels_op.keyed_places(filled).select("Id", "geohash")
+    reading_cells = weather_op.keyed_readings(weather).select("geohash").distinct().withColumn("_hit", F.lit(True))
     per_id = (
-        keyed.unionByName(unkeyed)
+        placed.join(reading_cells, "geohash", "left")
+        .select("Id", F.coalesce("_hit", F.lit(False)).alias("_matched"), F.lit(True).alias("_placed"))
+        .union(hotels.select("Id", F.lit(False), F.lit(False)))
         .groupBy("Id")
-        .agg(
-            F.max(F.coalesce("_hit", F.lit(False))).alias("_matched"),
-            F.max(F.col("geohash").isNotNull()).alias("has_cell"),
-        )
+        .agg(F.max("_matched").alias("_matched"), F.max("_placed").alias("has_cell"))
     )
     return per_id.where(~F.col("_matched")).select("Id", "has_cell")
 
@@ -227,9 +224,8 @@ def cell_hotel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     be run before the job to size it and find skewed cells.
     """
     hotels, weather, gazetteer = _tables(spark, data_dir)
-    enriched = hotels_op.enrich_hotels(hotels, gazetteer)
-    return cells_op.cell_load(enriched, weather_op.kept_readings(weather))
-
+    places = hotels_op.keyed_places(hotels_op.fill_coordinates(hotels, gazetteer))
+    return cells_op.cell_load(places, weather_op.keyed_readings(weather))
 
 
 # -- geocoder quality and daily weather per country ---------------------------

@@ -134,8 +134,7 @@ def dedupe_cell_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs_without_repair(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     places = hotels_op.keyed_places(load(spark, data_dir, "hotels"))
-    readings = weather_op.kept_readings(load(spark, data_dir, "weather"))
-    return cells_op.pair_by_cell(readings, places, how=how)
+    return cells_op.pair_weather(load(spark, data_dir, "weather"), places, how=how)
 
 
 def cell_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
