@@ -37,7 +37,7 @@ WHOLE = 1_000_000_000
 MOST_TERMS = 50
 
 #: Distinct terms that a task holds before it passes their counts on.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Numbers in the table of shares that a task compares.
 SHARES_PER_TASK = 4_000_000
 

@@ -37,7 +37,7 @@ LEAST_COUNT = 3
 TIMES = 2
 
 #: Distinct words that a task holds before it passes their counts on.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Letters of a node's path that fit into its number, one byte each.
 PACKED = 7
 
