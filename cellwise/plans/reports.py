@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.functions.coordinates import is_missing, parse_coordinate
+from cellwise.functions.distance import great_circle
 from cellwise.functions.places import csv_field_count, without_final_cr
 from cellwise.operators import cells as cells_op
 from cellwise.operators import geocode as geocode_op
@@ -233,14 +234,6 @@ def cell_hotel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def _great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str, radius: float = EARTH_RADIUS_KM) -> F.Column:
-    """Haversine distance in kilometres between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
-
-
 def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored answers locate hotels whose own coordinates are known.
 
@@ -263,7 +256,7 @@ def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.groupBy("Country").agg(
         F.count(F.lit(1)).alias("checked_rows"),
         F.count(F.when(F.col("answer_cell") == F.col("own_cell"), 1)).alias("same_cell_rows"),
-        F.avg(_great_circle_km("lat", "lng", "a_lat", "a_lng")).alias("mean_km"),
+        F.avg(great_circle("lat", "lng", "a_lat", "a_lng", EARTH_RADIUS_KM)).alias("mean_km"),
     )
 
 
@@ -282,7 +275,7 @@ def misplaced_hotels_of(enriched: DataFrame, farther_than_km: float = 100.0) ->
     same_city = F.col("Country").eqNullSafe(F.col("_country")) & F.col("City").eqNullSafe(F.col("_city"))
     return (
         placed.join(centres, same_city)
-        .withColumn("distance_km", _great_circle_km("lat", "lng", "_lat", "_lng", radius=6371.0))
+        .withColumn("distance_km", great_circle("lat", "lng", "_lat", "_lng", radius=6371.0))
         .where(F.col("distance_km") > farther_than_km)
         .select("Id", "Country", "City", "lat", "lng", "distance_km")
     )

@@ -400,6 +400,37 @@ LATEST_WEATHER = f"""SELECT Id, wthr_date, geohash, avg_tmpr_c, avg_tmpr_f FROM
     FROM ({HOTEL_WEATHER_PAIRS}) p) t
 WHERE rn = 1"""
 
+NEAREST_WEATHER = f"""WITH RECURSIVE {_FILLED_HOTEL_KEYS},
+measured AS (
+    SELECT h.n, h.Id, w.*, CAST(round(2 * 6371000 * asin(least(1.0, sqrt(pow(sin((radians(w.lat) - radians(plat)) / 2), 2)
+        + cos(radians(plat)) * cos(radians(w.lat)) * pow(sin((radians(w.lng) - radians(plng)) / 2), 2))))) AS BIGINT) AS distance_m
+    FROM (SELECT *, row_number() OVER () AS n FROM fk WHERE geohash IS NOT NULL) h
+    JOIN (SELECT DISTINCT * FROM weather WHERE {_valid('lat', 'lng')}) w ON abs(w.lat - plat) < 0.2
+)
+SELECT Id, distance_m, {_WEATHER} FROM (
+    SELECT *, row_number() OVER (PARTITION BY n, year, month, day ORDER BY distance_m, lat, lng,
+        avg_tmpr_c NULLS FIRST, avg_tmpr_f NULLS FIRST, wthr_date NULLS FIRST) AS place
+    FROM measured WHERE distance_m <= 20000) m
+WHERE place = 1"""
+
+READING_HISTORY = f"""WITH RECURSIVE {_with_cells("SELECT lat, lng FROM weather_feed")},
+ranked AS (
+    SELECT w.*, c.geohash, dense_rank() OVER (PARTITION BY year, month, day, geohash ORDER BY w.lat, w.lng,
+        avg_tmpr_c NULLS FIRST, avg_tmpr_f NULLS FIRST, wthr_date NULLS FIRST) AS place
+    FROM weather_feed w JOIN cells c ON w.lat + 0.0 = c.lat AND w.lng + 0.0 = c.lng
+    WHERE {_valid('w.lat', 'w.lng')}
+),
+chosen AS (
+    SELECT DISTINCT {_WEATHER}, geohash, received_date, place FROM ranked r
+    WHERE NOT EXISTS (
+        SELECT 1 FROM ranked o
+        WHERE o.geohash = r.geohash AND o.year = r.year AND o.month = r.month AND o.day = r.day
+          AND ((o.received_date < r.received_date AND o.place <= r.place) OR (o.received_date = r.received_date AND o.place < r.place)))
+)
+SELECT {_WEATHER}, geohash, received_date AS known_from,
+    lead(received_date) OVER (PARTITION BY year, month, day, geohash ORDER BY received_date) AS known_until
+FROM chosen"""
+
 # query name -> SQL stating its result
 BY_NAME = {
     "geohash_weather": GEOHASH_WEATHER,
@@ -446,4 +477,6 @@ BY_NAME = {
     "hotels_misplaced": MISPLACED_HOTELS,
     "country_day_weather": COUNTRY_DAY_WEATHER,
     "hotel_latest_weather": LATEST_WEATHER,
+    "hotel_nearest_weather": NEAREST_WEATHER,
+    "weather_as_known": READING_HISTORY,
 }

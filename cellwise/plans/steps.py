@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from cellwise.functions.geohash import MAX_PRECISION, register_geohash_function, with_cell_key
 from cellwise.operators import cells as cells_op
 from cellwise.operators import geocode as geocode_op
+from cellwise.operators import history as history_op
 from cellwise.operators import hotels as hotels_op
+from cellwise.operators import nearest as nearest_op
+from cellwise.operators import place_matches as matches_op
 from cellwise.operators import weather as weather_op
 from cellwise.operators.hotels import HOTEL_COLUMNS
 from cellwise.operators.weather import WEATHER_COLUMNS
+from cellwise.sources.intermediate import new_path
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -153,3 +157,26 @@ def hotel_weather_pairs(spark: SparkSession, data_dir: str, how: str = "inner")
 
     tables = [load(spark, data_dir, t) for t in ("hotels", "weather", "gazetteer")]
     return hotel_weather(*tables, how=how)
+
+
+# -- beyond equal cells, texts and days ---------------------------------------
+
+
+def hotel_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel row's nearest reading of every day within 20 km, whichever cell it lies in."""
+    filled = hotels_op.fill_coordinates(load(spark, data_dir, "hotels"), load(spark, data_dir, "gazetteer"))
+    placed = hotels_op.parse_coordinates(filled).withColumnsRenamed({"lat": "place_lat", "lng": "place_lng"})
+    return nearest_op.place_weather(placed, load(spark, data_dir, "weather"))
+
+
+def place_text_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For place texts without a stored answer, the most similar stored text, up to three characters off."""
+    unresolved = geocode_places(spark, data_dir).where(~F.col("resolved")).select("place_query")
+    return matches_op.similar_places(unresolved, geocode_op.first_candidates(load(spark, data_dir, "gazetteer")))
+
+
+def weather_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading that was ever a cell's choice for its day, with the days on which it was; saved as a table first."""
+    path = new_path(spark, "reading-history")
+    history_op.write_history(load(spark, data_dir, "weather_feed"), path)
+    return history_op.read_history(spark, path)
