@@ -9,8 +9,6 @@ and country, would be shared by very many texts; two seldom are.
 
 from __future__ import annotations
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +28,14 @@ def _key(size: Column, first: Column, second: Column, *pieces: Column) -> Column
     return F.when(pieces[0].isNotNull() & pieces[1].isNotNull(), key)
 
 
-def _choices(rows: list[tuple[int, ...]], *names: str) -> Column:
-    """One row for each of a few combinations of numbers."""
-    return F.inline(F.array(*[F.struct(*[F.lit(n).alias(name) for n, name in zip(row, names)]) for row in rows]))
+def _each(rows: DataFrame, name: str, first: Column | int, last: int) -> DataFrame:
+    """Each row with every whole number from first to last."""
+    first = F.lit(first) if isinstance(first, int) else first
+    return rows.withColumn(name, F.explode(F.sequence(first, F.lit(last))))
+
+
+def _piece_pairs(rows: DataFrame, pieces: int) -> DataFrame:
+    return _each(_each(rows, "_first", 0, pieces - 2), "_second", F.col("_first") + 1, pieces - 1)
 
 
 def similar_places(asked: DataFrame, stored: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -43,18 +46,11 @@ def similar_places(asked: DataFrame, stored: DataFrame, edits: int = EDITS) -> D
     ``distance`` and the stored point; among equally similar texts the first in code point order is taken.
     """
     pieces = edits + 2
-    pairs = list(combinations(range(pieces), 2))
-    # (how much longer the asked text is, how far each piece has moved), as far as that many edits can do it
-    moves = [
-        (longer, one, two)
-        for longer, one, two in product(range(-edits, edits + 1), repeat=3)
-        if abs(one) + abs(two - one) + abs(longer - two) <= edits
-    ]
     first, second = F.col("_first"), F.col("_second")
 
     size = F.length("_text")
     known = stored.select("lat", "lng", F.col("place_query").alias("match_query"), normalized_place("place_query").alias("_text"))
-    known = known.select("*", _choices(pairs, "_first", "_second")).select(
+    known = _piece_pairs(known, pieces).select(
         "match_query",
         "lat",
         "lng",
@@ -62,13 +58,15 @@ def similar_places(asked: DataFrame, stored: DataFrame, edits: int = EDITS) -> D
         _key(size, first, second, _piece("_text", size, first, pieces), _piece("_text", size, second, pieces)).alias("_key"),
     )
 
+    # how much longer the asked text is and how far each piece has moved, as far as that many edits can do it
+    longer, one, two = F.col("_longer"), F.col("_one"), F.col("_two")
     wanted = asked.select("place_query", normalized_place("place_query").alias("_text"))
-    wanted = wanted.select("*", _choices(moves, "_longer", "_one", "_two")).where(size >= F.col("_longer"))
-    size = F.length("_text") - F.col("_longer")
-    parts = (_piece("_text", size, first, pieces, F.col("_one")), _piece("_text", size, second, pieces, F.col("_two")))
-    wanted = wanted.select("*", _choices(pairs, "_first", "_second")).select(
-        "place_query", "_text", _key(size, first, second, *parts).alias("_key")
-    )
+    for name in ("_longer", "_one", "_two"):
+        wanted = _each(wanted, name, -edits, edits)
+    wanted = wanted.where((F.abs(one) + F.abs(two - one) + F.abs(longer - two) <= edits) & (size >= longer))
+    size = size - longer
+    parts = (_piece("_text", size, first, pieces, one), _piece("_text", size, second, pieces, two))
+    wanted = _piece_pairs(wanted, pieces).select("place_query", "_text", _key(size, first, second, *parts).alias("_key"))
 
     met = wanted.distinct().join(known, "_key").select("place_query", "_text", "match_query", "_match", "lat", "lng").distinct()
     near = met.withColumn("distance", F.levenshtein("_text", "_match", edits)).where("distance >= 0")
