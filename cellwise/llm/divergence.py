@@ -37,9 +37,9 @@ WHOLE = 1_000_000_000
 MOST_TERMS = 50
 
 #: Distinct terms that a task holds before it passes their counts on.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 #: Numbers in the table of shares that a task compares.
-SHARES_PER_TASK = 4_000_000
+SHARES_PER_TASK = 500_000
 
 #: ASCII letters in lower case and all bytes of other characters stay; all else ends a term.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
