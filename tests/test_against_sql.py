@@ -41,13 +41,15 @@ CASES = {
     "geocode_agreement": (reports.geocode_agreement, stated.GEOCODE_AGREEMENT),
     "hotels_misplaced": (reports.hotels_misplaced, stated.MISPLACED_HOTELS),
     "country_day_weather": (reports.country_day_weather, stated.COUNTRY_DAY_WEATHER),
+    "hotel_nearest_weather": (steps.hotel_nearest_weather, stated.NEAREST_WEATHER),
+    "weather_as_known": (steps.weather_as_known, stated.READING_HISTORY),
     "hotel_latest_weather": (reports.hotel_latest_weather, stated.LATEST_WEATHER),
 }
 
 
 def duck(tables_dir, text):
     con = duckdb.connect()
-    for t in ("hotels", "weather", "gazetteer", "hotel_lines"):
+    for t in ("hotels", "weather", "gazetteer", "hotel_lines", "weather_feed"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(text)
     return [d[0] for d in cur.description], cur.fetchall()
