@@ -93,7 +93,7 @@ def place(docs: DataFrame, tree: ShardTree, key: str = "doc_id", into: str = "sh
 
 
 def with_slots(placed: DataFrame) -> DataFrame:
-    """Rows numbered within their shard from 0 without gaps, in a column named ``slot``.
+    """Rows numbered within their shard from 0 without gaps, in a column named ``slot``, which replaces one of that name.
 
     Rows are numbered within each task that read them; a table of row counts for each
     shard and task, which is small, says where each task's numbers start. So no task
@@ -110,7 +110,7 @@ def with_slots(placed: DataFrame) -> DataFrame:
         rows.withColumn("_within", within)
         .join(starts, ["shard", "_task"])
         .withColumn("slot", F.col("_start") + F.col("_within") - 1)
-        .select(*placed.columns, "slot")
+        .select(*[c for c in placed.columns if c != "slot"], "slot")
     )
 
 

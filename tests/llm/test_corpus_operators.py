@@ -139,3 +139,12 @@ def test_nearest_vectors_against_brute_force(spark, monkeypatch):
         hits += len({r.vec_id for r in found} & set(wanted.tolist()))
     assert len(got) == 18 * 5 and hits >= 0.9 * 18 * 5
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_slots_replace_a_column_of_that_name(spark):
+    docs = spark.createDataFrame([(i, "old") for i in range(20)], "doc_id long, slot string")
+    numbered = sharding.with_slots(sharding.place(docs, sharding.ShardTree.even(1, 1, 2)))
+    assert numbered.columns == ["doc_id", "shard", "slot"]
+    for shard in (0, 1):
+        slots = sorted(r.slot for r in numbered.where(F.col("shard") == shard).collect())
+        assert slots == list(range(len(slots)))
