@@ -431,6 +431,47 @@ SELECT {_WEATHER}, geohash, received_date AS known_from,
     lead(received_date) OVER (PARTITION BY year, month, day, geohash ORDER BY received_date) AS known_until
 FROM chosen"""
 
+_DAILY = f"""daily AS (
+    SELECT geohash, CAST(wthr_date AS DATE) AS date, {_parse('avg_tmpr_c')} AS tmpr_c FROM ({DEDUPED_READINGS}) d
+    WHERE isfinite({_parse('avg_tmpr_c')})
+)"""
+
+GAPS_FILLED = f"""WITH {_DAILY},
+calendar AS (
+    SELECT geohash, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM daily GROUP BY geohash
+)
+SELECT c.geohash, CAST(c.date AS VARCHAR) AS wthr_date,
+    CASE WHEN a.date = c.date THEN a.tmpr_c
+         ELSE a.tmpr_c + (b.tmpr_c - a.tmpr_c) * (c.date - a.date) / (b.date - a.date) END AS tmpr_c,
+    a.date <> c.date AS filled
+FROM calendar c
+ASOF JOIN daily a ON a.geohash = c.geohash AND a.date <= c.date
+ASOF JOIN daily b ON b.geohash = c.geohash AND b.date >= c.date"""
+
+SPELLS = f"""WITH {_DAILY},
+kinds AS (
+    SELECT *, CASE WHEN tmpr_c >= 25 THEN 'hot' WHEN tmpr_c <= 5 THEN 'cold' END AS kind FROM daily
+),
+starts AS (
+    SELECT *, sum(CASE WHEN date - before = 1 THEN 0 ELSE 1 END) OVER (PARTITION BY geohash, kind ORDER BY date) AS run
+    FROM (SELECT *, lag(date) OVER (PARTITION BY geohash, kind ORDER BY date) AS before FROM kinds WHERE kind IS NOT NULL) k
+)
+SELECT geohash, kind, CAST(min(date) AS VARCHAR) AS first_date, CAST(max(date) AS VARCHAR) AS last_date,
+    CAST(count(*) AS INTEGER) AS days, CASE kind WHEN 'hot' THEN max(tmpr_c) ELSE min(tmpr_c) END AS peak_c
+FROM starts GROUP BY geohash, kind, run HAVING count(*) >= 3"""
+
+FALLBACK_WEATHER = f"""WITH {_DAILY},
+means AS (
+    SELECT substr(geohash, 1, p) AS area, date, count(*) AS readings, avg(tmpr_c) AS tmpr_c
+    FROM daily, range(1, 5) sizes(p) GROUP BY ALL
+),
+listed AS (SELECT row_number() OVER () AS n, Id, geohash FROM ({ENRICHED_HOTELS}) h WHERE geohash IS NOT NULL)
+SELECT Id, CAST(date AS VARCHAR) AS wthr_date, CAST(length(area) AS INTEGER) AS precision, readings, tmpr_c
+FROM listed JOIN means ON area IN (substr(geohash, 1, 1), substr(geohash, 1, 2), substr(geohash, 1, 3), geohash)
+QUALIFY row_number() OVER (PARTITION BY n, date ORDER BY length(area) DESC) = 1"""
+
+REGION_READINGS = f"SELECT {_WEATHER} FROM weather WHERE lat BETWEEN 46 AND 49 AND lng BETWEEN 5 AND 12"
+
 # query name -> SQL stating its result
 BY_NAME = {
     "geohash_weather": GEOHASH_WEATHER,
@@ -479,4 +520,8 @@ BY_NAME = {
     "hotel_latest_weather": LATEST_WEATHER,
     "hotel_nearest_weather": NEAREST_WEATHER,
     "weather_as_known": READING_HISTORY,
+    "weather_gap_fill": GAPS_FILLED,
+    "weather_spells": SPELLS,
+    "hotel_weather_fallback": FALLBACK_WEATHER,
+    "weather_region_scan": REGION_READINGS,
 }

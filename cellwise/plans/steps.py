@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.functions.geohash import MAX_PRECISION, register_geohash_function, with_cell_key
+from cellwise.operators import areas as areas_op
 from cellwise.operators import cells as cells_op
 from cellwise.operators import geocode as geocode_op
 from cellwise.operators import history as history_op
 from cellwise.operators import hotels as hotels_op
 from cellwise.operators import nearest as nearest_op
 from cellwise.operators import place_matches as matches_op
+from cellwise.operators import series as series_op
+from cellwise.operators import summaries as summaries_op
 from cellwise.operators import weather as weather_op
 from cellwise.operators.hotels import HOTEL_COLUMNS
 from cellwise.operators.weather import WEATHER_COLUMNS
+from cellwise.sources.files import read_partitioned_parquet, write_partitioned
 from cellwise.sources.intermediate import new_path
+from cellwise.sources.regions import read_rectangle, write_by_place
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -180,3 +185,45 @@ def weather_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "reading-history")
     history_op.write_history(load(spark, data_dir, "weather_feed"), path)
     return history_op.read_history(spark, path)
+
+
+# -- series, areas and regions ------------------------------------------------
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's daily temperatures, days without a reading filled from the days around them."""
+    return series_op.fill_gaps(series_op.daily_temperatures(load(spark, data_dir, "weather")))
+
+
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more hot or cold days in a row in each cell."""
+    found = series_op.spells(series_op.daily_temperatures(load(spark, data_dir, "weather")))
+    return found.select("geohash", "kind", "first_date", "last_date", "days", "peak_c")
+
+
+def hotel_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel row's temperature of every day, from the smallest area around it with a reading; saved by day first."""
+    filled = hotels_op.fill_coordinates(load(spark, data_dir, "hotels"), load(spark, data_dir, "gazetteer"))
+    daily = series_op.daily_temperatures(load(spark, data_dir, "weather"))
+    found = areas_op.nearest_area_weather(hotels_op.keyed_places(filled), daily)
+    path = new_path(spark, "hotel-temperatures")
+    write_partitioned(found, path, ("wthr_date",))
+    return read_partitioned_parquet(spark, path, ("wthr_date",), found.schema, found.columns)
+
+
+def cell_temperature_quantiles(
+    spark: SparkSession, data_dir: str, first_date: str = "2016-08-20", last_date: str = "2016-10-10"
+) -> DataFrame:
+    """Low, middle and high temperatures of each cell over a range of dates, from summaries that are saved first."""
+    path = new_path(spark, "temperature-summaries")
+    summaries_op.write_summaries(load(spark, data_dir, "weather"), path)
+    return summaries_op.temperature_quantiles(spark, path, first_date, last_date)
+
+
+def weather_region_scan(
+    spark: SparkSession, data_dir: str, south: float = 46.0, north: float = 49.0, west: float = 5.0, east: float = 12.0
+) -> DataFrame:
+    """The readings of a map rectangle, from a store arranged by place that is written first."""
+    path = new_path(spark, "weather-by-place")
+    write_by_place(load(spark, data_dir, "weather"), path)
+    return read_rectangle(spark, path, south, north, west, east).select(*WEATHER_COLUMNS)

@@ -43,6 +43,10 @@ CASES = {
     "country_day_weather": (reports.country_day_weather, stated.COUNTRY_DAY_WEATHER),
     "hotel_nearest_weather": (steps.hotel_nearest_weather, stated.NEAREST_WEATHER),
     "weather_as_known": (steps.weather_as_known, stated.READING_HISTORY),
+    "weather_gap_fill": (steps.weather_gap_fill, stated.GAPS_FILLED),
+    "weather_spells": (steps.weather_spells, stated.SPELLS),
+    "hotel_weather_fallback": (steps.hotel_weather_fallback, stated.FALLBACK_WEATHER),
+    "weather_region_scan": (steps.weather_region_scan, stated.REGION_READINGS),
     "hotel_latest_weather": (reports.hotel_latest_weather, stated.LATEST_WEATHER),
 }
 
