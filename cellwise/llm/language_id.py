@@ -7,7 +7,9 @@ declaration or suffix is not assumed: grouped sums over all pages tell how often
 goes with each language. A host's languages are smoothed toward those of its domain,
 and those toward all pages', so a host with few pages leans on its relatives.
 
-The letter triples are learnt from a bounded sample of labelled documents. Defined results
+The letter triples are learnt from a bounded sample of labelled documents, counted where they lie. A page
+never counts among the others of its host, suffix or declaration. Without labelled documents every page's
+language is ``und`` (undetermined). Defined results
 for odd rows: a null or empty page has no text evidence and takes the language that
 its surroundings suggest; a null or odd address has the empty host; an unknown
 declaration is a value like any other; repeated rows get equal results; an empty table
@@ -35,11 +37,25 @@ EVIDENCE = 60
 #: Pages of its domain (or of all) that a host's (or domain's) own pages are joined by.
 SMOOTHING = 5.0
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+#: How hidden parts begin, and what ends each; the last is any other tag.
+_OPENING = re.compile(r"<(?:(script)\b|(style)\b|(!--))?", re.IGNORECASE)
+_ENDS = [re.compile(end, re.IGNORECASE) for end in (r"</script\s*>", r"</style\s*>", "-->", ">")]
 
 
 def visible_text(html: str | None) -> str:
-    return unescape(_HIDDEN.sub(" ", html or ""))
+    """A page's text without scripts, styles, comments and tags. A part that never ends is taken as a tag, or else as text."""
+    html, parts, at, ends = html or "", [], 0, list(_ENDS)
+    look = 0
+    while opening := _OPENING.search(html, look):
+        look = opening.end()
+        for kind in dict.fromkeys(((opening.lastindex or 4) - 1, 3)):
+            end = ends[kind] and ends[kind].search(html, opening.end() if kind < 3 else opening.start())
+            if end:
+                parts += [html[at : opening.start()], " "]
+                at = look = end.end()
+                break
+            ends[kind] = None  # nor will there be one further on, so each end is sought in vain only once
+    return unescape("".join(parts) + html[at:])
 
 
 def triples(text: str) -> np.ndarray:
@@ -53,12 +69,12 @@ def triples(text: str) -> np.ndarray:
 class TextModel:
     """Log chances of letter triples in each language."""
 
-    def __init__(self, texts: list[str], languages: list[str]):
-        self.languages = sorted(set(languages))
-        counts = np.full((BUCKETS, max(1, len(self.languages))), 0.1)
-        for text, language in zip(texts, languages):
-            np.add.at(counts[:, self.languages.index(language)], triples(text).astype(int), 1)
-        self.chances = np.log(counts / counts.sum(axis=0))
+    def __init__(self, counts: pd.DataFrame):
+        """``counts``: rows of lang, bucket and n."""
+        self.languages = sorted(set(counts["lang"])) or ["und"]
+        table = np.full((BUCKETS, len(self.languages)), 0.1)
+        np.add.at(table, (counts["bucket"].to_numpy(int), np.searchsorted(self.languages, counts["lang"].tolist())), counts["n"])
+        self.chances = np.log(table / table.sum(axis=0))
 
     def evidence(self, text: str) -> np.ndarray:
         """Log likelihood by language, less the best one's."""
@@ -71,8 +87,15 @@ class TextModel:
 
 def learn_languages(docs: DataFrame) -> TextModel:
     sample = bounded_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), "doc_id", SAMPLE_DOCUMENTS)
-    rows = sample.select("text", "lang").toPandas()
-    return TextModel(rows["text"].tolist(), rows["lang"].tolist())
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for language, text in zip(rows["lang"], rows["text"]):
+                buckets, n = np.unique(triples(text).astype(int), return_counts=True)
+                yield pd.DataFrame({"lang": language, "bucket": buckets, "n": n})
+
+    counted = sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
+    return TextModel(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
 
 
 def _chances(logs: list[Column]) -> list[Column]:
@@ -95,7 +118,7 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
         return [f"{prefix}{i}" for i in range(size)]
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html[^>]*?\slang\s*=\s*["']?([A-Za-z]+)""", 1)
+    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html[^<>]*?\slang\s*=\s*["']?([A-Za-z]+)""", 1)
     read = stored(
         pages.select(
             "page_id",
@@ -113,32 +136,32 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     everywhere = soft.agg(F.count("*").alias("n"), *sums).first()
     share = [((everywhere[name] or 0.0) + 1) / (everywhere["n"] + size) for name in columns("_p")]
 
-    def likelihood(column: str) -> DataFrame:
-        """Log chance of each value of a column given the language."""
-        logs = [
-            F.log((F.col(name) + 0.5) / (everywhere["n"] * part + 1)).alias(f"_{column}{i}")
-            for i, (name, part) in enumerate(zip(columns("_p"), share))
-        ]
-        return stored(soft.groupBy(column).agg(*sums).select(column, *logs), f"language-{column}")
+    def sums_by(column: str) -> DataFrame:
+        """How many pages of each language go with each value of a column."""
+        found = soft.groupBy(column).agg(*sums).withColumnsRenamed({p: f"_{column}{p}" for p in columns("_p")})
+        return stored(found, f"language-{column}")
 
     hosts = stored(soft.groupBy("domain", "host").agg(F.count("*").alias("_n"), *sums), "language-hosts")
-    domains = hosts.groupBy("domain").agg(F.sum("_n").alias("_all"), *[F.sum(p).alias(f"_of{p}") for p in columns("_p")])
-    smoothed = hosts.join(domains, "domain").select(
-        "host",
-        *[
-            F.log(
-                (F.col(p) + SMOOTHING * (F.col(f"_of{p}") + SMOOTHING * part) / (F.col("_all") + SMOOTHING))
-                / (F.col("_n") + SMOOTHING)
-            ).alias(f"_host{i}")
-            for i, (p, part) in enumerate(zip(columns("_p"), share))
-        ],
-    )
+    domains = hosts.groupBy("domain").agg(F.sum("_n").alias("_all"), *[F.sum(p).alias(f"_domain{p}") for p in columns("_p")])
+    priors = hosts.withColumnsRenamed({p: f"_host{p}" for p in columns("_p")}).join(domains, "domain").drop("domain")
     joined = (
-        read.join(likelihood("declared"), "declared")
-        .join(likelihood("suffix"), "suffix")
-        .join(stored(smoothed, "language-priors"), "host")
+        soft.join(sums_by("declared"), "declared")
+        .join(sums_by("suffix"), "suffix")
+        .join(stored(priors, "language-priors"), "host")
     )
-    logs = [text[i] + sum(F.col(f"_{kind}{i}") for kind in ("declared", "suffix", "host")) for i in range(size)]
+
+    def surroundings(p: str, part: float) -> Column:
+        """Log score of a language by the other pages that share the declaration, suffix, host and domain."""
+
+        def others(kind: str) -> Column:
+            return F.greatest(F.col(f"_{kind}{p}") - F.col(p), F.lit(0.0))
+
+        domain = (others("domain") + SMOOTHING * part) / (F.col("_all") - 1 + SMOOTHING)
+        host = (others("host") + SMOOTHING * domain) / (F.col("_n") - 1 + SMOOTHING)
+        pages_of_language = everywhere["n"] * part + 1
+        return F.log(host) + sum(F.log((others(kind) + 0.5) / pages_of_language) for kind in ("declared", "suffix"))
+
+    logs = [text[i] + surroundings(p, part) for i, (p, part) in enumerate(zip(columns("_p"), share))]
     scored = F.array(*[F.struct(c.alias("chance"), F.lit(name).alias("lang")) for c, name in zip(_chances(logs), model.languages)])
     best = joined.withColumn("_best", F.array_max(scored))
     return best.select("page_id", "host", "declared", "_best.lang", F.col("_best.chance").alias("confidence"))

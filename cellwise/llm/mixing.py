@@ -15,9 +15,8 @@ row per source, and applying it to a corpus is an expression of the scan.
 Random numbers come from hashes of the document id and size, so runs agree. Defined
 results for odd rows: a null text has no words and is taken as often as others of its
 size; a null source is a source of its own, the last; rows that repeat an id and size
-are taken or left together; an empty table gives an empty table. Working columns
-start with an underscore; columns named ``size``, ``source_size``, ``target`` and
-``copies`` are replaced.
+are taken or left together; an empty table gives an empty table. ``mix`` returns all
+columns as they were, whatever their names.
 """
 
 from __future__ import annotations
@@ -124,7 +123,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFra
         .select("_cut_source", "_cut.*"),
         "mix-cuts",
     )
-    # in the band where the target falls, a document is in if at least half of it fits
+    # in the band where the target falls, a document is in if all of it fits
     in_order = Window.partitionBy("source").orderBy("_rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     last = (
         ranked.withColumnRenamed("_band", "_own_band")
@@ -133,13 +132,26 @@ def mixing_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFra
         .groupBy(F.col("source").alias("_cut_source"))
         .agg(
             F.coalesce(
-                F.max(F.when(F.col("_end") - F.col("size") / 2 <= F.col("_open"), F.col("_rank"))),
+                F.max(F.when(F.col("_end") <= F.col("_open"), F.col("_rank"))),
                 F.max("_band") / float(BANDS),
-            ).alias("_last")
+            ).alias("_last"),
+            (F.max("_open") - F.coalesce(F.max(F.when(F.col("_end") <= F.col("_open"), F.col("_end"))), F.max("_before"))).alias("_gap"),
         )
     )
+    cuts = stored(last, "mix-last")
+    # the document at the cut may be long and the gap that it leaves wide: the one that fits the gap best closes it
+    miss = F.abs(F.col("size") - F.col("_gap"))
+    closing = (
+        ranked.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")))
+        .where((F.col("_rank") > F.col("_last")) & (miss < F.col("_gap")))
+        .groupBy(F.col("source").alias("_closed_source"))
+        .agg(F.min(F.struct(miss.alias("miss"), "_rank"))["_rank"].alias("_closing"))
+    )
     return stored(
-        sources.join(last, F.col("_name").eqNullSafe(F.col("_cut_source")), "left").drop("_cut_source"), "mix-plan"
+        sources.join(cuts, F.col("_name").eqNullSafe(F.col("_cut_source")), "left")
+        .join(closing, F.col("_name").eqNullSafe(F.col("_closed_source")), "left")
+        .drop("_cut_source", "_closed_source", "_gap"),
+        "mix-plan",
     )
 
 
@@ -151,17 +163,18 @@ def _join_sources(docs: DataFrame, sources: DataFrame) -> DataFrame:
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with source_size, target and the number of ``copies`` that the mix takes of each document."""
     added = ("source_size", "target", "copies")
-    one_more = F.coalesce(F.col("_rank") <= F.col("_last"), F.lit(False)).cast("long")
+    taken = F.coalesce(F.col("_rank") <= F.col("_last"), F.lit(False)) | F.coalesce(F.col("_rank") == F.col("_closing"), F.lit(False))
+    one_more = taken.cast("long")
     ranked = _with_rank(_join_sources(sized.drop("copies"), plan)).withColumn("copies", F.col("_whole") + one_more)
     return ranked.select(*[c for c in sized.columns if c not in added], *added)
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
-    sized = docs.withColumn("size", count_words(F.col("text")))
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.struct("*").alias("_row"))
     plan = mixing_plan(stored(sized.select("doc_id", "source", "size"), "mix-sizes"))
     taken = with_copies(sized, plan).where(F.col("copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:

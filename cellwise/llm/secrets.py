@@ -17,7 +17,9 @@ labelled random string (a clean corpus) the random model stays uniform.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -113,9 +115,11 @@ class SecretFinder:
             spans += [(m.start(), 1, m.end()) for m in found if m.end() - m.start() >= ACCESS_LENGTH]
             found = _HEX.finditer(text, at, end)
             spans += [(m.start(), 2, m.end()) for m in found if m.end() - m.start() >= HEX_LENGTH]
-        taken = list(spans)
+        spans.sort()
+        starts = [start for start, _, _ in spans]
+        reach = [0, *accumulate((end for _, _, end in spans), max)]  # how far the first spans go
         for at, end in runs:
-            if all(end <= start or at >= stop for start, _, stop in taken) and self.is_random(text[at:end]):
+            if reach[bisect_left(starts, end)] <= at and self.is_random(text[at:end]):
                 spans.append((at, 3, end))
         return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 

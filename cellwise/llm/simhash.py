@@ -182,25 +182,32 @@ def links_between(distinct: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, fp, component_id) for every document; the id is the smallest of the component."""
-    prints = stored(docs.select("doc_id", fingerprints("text").alias("fp")), "fingerprints")
+    return _components(docs).select("doc_id", "fp", "component_id")
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """Also with ``root``, which is unique to a component, and a hash of the text in ``text_hash``."""
+    prints = stored(docs.select("doc_id", fingerprints("text").alias("fp"), F.xxhash64("text").alias("text_hash")), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = component_roots(links_between(distinct))
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(rooted.join(ids, "root"), "fp").select("doc_id", "fp", "component_id", "root", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, with its own columns.
 
-    Rows that repeat an id are one document and one of them stays; rows without an id
+    Rows that repeat an id with a different text are different documents. Rows without an id
     cannot be named and all stay.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id IS NULL"))
+    named = _components(docs).where("doc_id = component_id")
+    kept = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("_kept")).select("_kept")
+    own = docs.withColumn("_own", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    chosen = own.join(kept, F.col("_own") == F.col("_kept"), "left_semi").dropDuplicates(["_own"]).drop("_own")
+    return chosen.union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,6 +72,10 @@ class Model:
         terms = [F.col(name) * weight for name, weight in zip(FEATURES, self.weights, strict=True)]
         return reduce(lambda a, b: a + b, terms, F.lit(self.offset))
 
+    def chance(self) -> Column:
+        """Of being good, going by the text alone."""
+        return 1 / (1 + F.exp(-(self.evidence() + float(np.log(self.base_rate / (1 - self.base_rate))))))
+
 
 def fit(features: np.ndarray, good: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> Model:
     """Ridge logistic regression by Newton steps, both classes weighing the same."""
@@ -104,12 +108,10 @@ def _odds(rate: Column) -> Column:
 
 
 def path_rates(scored: DataFrame, model: Model, site: str, path: str) -> DataFrame:
-    """One row per (site, path): the log odds that a document there is good, before reading it."""
-    prior = float(np.log(model.base_rate / (1 - model.base_rate)))
-    chance = 1 / (1 + F.exp(-(model.evidence() + prior)))
+    """One row per (site, path): the number of documents and of good ones expected there, on the whole site and everywhere."""
     paths = stored(
         scored.groupBy(F.col(site).alias("_site"), F.col(path).alias("_path")).agg(
-            F.count("*").alias("_n"), F.sum(chance).alias("_good")
+            F.count("*").alias("_n"), F.sum(model.chance()).alias("_good")
         ),
         "quality-paths",
     )
@@ -125,10 +127,16 @@ def path_rates(scored: DataFrame, model: Model, site: str, path: str) -> DataFra
     # what sites differ by beyond chance; the less, the stronger the pull to the mean
     between = max(square - mean**2 - mean * (1 - mean) / max(size, 1.0), 1e-6)
     strength = max(mean * (1 - mean) / between - 1, 1.0)
-    shrunk_site = (F.col("_site_good") + strength * mean) / (F.col("_site_n") + strength)
     joined = paths.join(sites.withColumnRenamed("_site", "_of"), F.col("_site").eqNullSafe(F.col("_of")))
-    shrunk_path = (F.col("_good") + strength * shrunk_site) / (F.col("_n") + strength)
-    return stored(joined.select("_site", "_path", _odds(shrunk_path).alias("_path_odds")), "quality-rates")
+    everywhere = (F.lit(mean).alias("_mean"), F.lit(strength).alias("_strength"))
+    return stored(joined.select("_site", "_path", "_n", "_good", "_site_n", "_site_good", *everywhere), "quality-rates")
+
+
+def _odds_of_others(chance: Column) -> Column:
+    """Log odds that a document is good going by the others of its path, shrunk toward those of its site and all sites."""
+    strength = F.col("_strength")
+    site = (F.greatest(F.col("_site_good") - chance, F.lit(0.0)) + strength * F.col("_mean")) / (F.col("_site_n") - 1 + strength)
+    return _odds((F.greatest(F.col("_good") - chance, F.lit(0.0)) + strength * site) / (F.col("_n") - 1 + strength))
 
 
 def with_posterior(scored: DataFrame, model: Model, rates: DataFrame, site: str, path: str) -> DataFrame:
@@ -136,18 +144,19 @@ def with_posterior(scored: DataFrame, model: Model, rates: DataFrame, site: str,
     same = F.col(site).eqNullSafe(F.col("_site")) & F.col(path).eqNullSafe(F.col("_path"))
     return (
         scored.join(rates, same, "left")
-        .withColumns({"evidence": model.evidence(), "path_odds": F.coalesce("_path_odds", F.lit(0.0))})
+        .withColumns({"evidence": model.evidence(), "path_odds": F.coalesce(_odds_of_others(model.chance()), F.lit(0.0))})
         .withColumn("kept", F.col("evidence") + F.col("path_odds") > KEEP_ABOVE)
-        .drop("_site", "_path", "_path_odds")
+        .drop(*rates.columns)
     )
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
-    """The documents that the classifier keeps, with their own columns."""
+    """The documents that the classifier keeps, with all their columns as they were, whatever their names."""
     scored = stored(with_features(docs.select("doc_id", site, path, "text")).drop("text"), "quality-features")
     model = fit_labelled(scored, labels)
     rates = path_rates(scored, model, site, path)
-    return with_posterior(with_features(docs), model, rates, site, path).where("kept").select(*docs.columns)
+    rows = with_features(docs.select(site, path, "text", F.struct("*").alias("_row")))
+    return with_posterior(rows, model, rates, site, path).where("kept").select("_row.*")
 
 
 def classify_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,29 @@ GROUP = ("source", "lang", "tokenizer")
 TOKENIZER = "byte_bpe_50k"
 #: How the vocabulary's authors split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of blanks are counted apart, as the pattern's look-ahead would exhaust the tokenizer's stack.
+LONG_BLANKS = 10_000
+_BLANKS = regex.compile(rf"\p{{White_Space}}{{{LONG_BLANKS},}}")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("counting", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("counting", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+
+
+def count_tokens(ranks: bytes, text: str) -> int:
+    """Tokens of a text under a vocabulary of ranked byte strings."""
+    encoding, total, at = _encoding(ranks), 0, 0
+    for run in _BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
+        # the pattern takes a run as one piece, but for its last blank, which goes with a word that follows
+        end = run.end() - (run.end() < len(text))
+        blanks = _encoding(ranks, r"[\s\S]+").encode_ordinary(text[run.start() : end])
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(blanks)
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
 
 
 def token_count(text: Column, folder: str | None = None, tokenizer: str = TOKENIZER) -> Column:
@@ -48,9 +64,8 @@ def token_count(text: Column, folder: str | None = None, tokenizer: str = TOKENI
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(ranks)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(text or "")) for text in texts], dtype="int64")
+            yield pd.Series([count_tokens(ranks, text or "") for text in texts], dtype="int64")
 
     return count(text)
 

@@ -71,6 +71,27 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_all_stay(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (5, b), (5, c), (6, c)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(3, a), (5, b), (5, c)]
+
+
+def test_a_small_source_comes_as_near_its_target_as_its_documents_allow(spark):
+    rows = [(i, "large", 50) for i in range(400)] + [(1000 + i, "small", n) for i, n in enumerate([900, 700, 30, 20, 10, 5, 5] * 3)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = [r for r in mixing.with_copies(sized, mixing.mixing_plan(sized, (8, 1))).collect() if r.source == "small"]
+    assert abs(sum(r.copies * r["size"] for r in got) - got[0].target) <= 350
+
+
+def test_the_mix_leaves_all_columns_as_they_were(spark):
+    rows = [(i, "a", "some words here", "big", "t", 7, i) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string, target string, copies long, _rank long")
+    mixed = mixing.mix(docs)
+    assert mixed.schema == docs.schema and {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert mixing.mix(docs.limit(0)).count() == 0
+
+
 def test_a_new_region_takes_documents_and_moves_no_others(spark):
     tree = sharding.TREE
     docs = spark.range(4000).select(F.when(F.col("id") > 2, F.col("id")).alias("doc_id"), F.lit("x").alias("slot_note"))

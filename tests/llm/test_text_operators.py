@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from cellwise.llm import bpe, quality_rules, secrets, site_quality, token_counts
-from cellwise.llm.language_id import TextModel, identify
+from cellwise.llm.language_id import identify, learn_languages, visible_text
 from cellwise.llm.secrets import KINDS, SecretFinder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, kept string"
@@ -50,6 +51,24 @@ def test_measures_equal_brute_force(docs):
         assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == expected(row.text)
 
 
+def test_each_rule_alone_rejects_a_text(spark):
+    words = [f"qz{i:02d}" for i in range(60)]
+    texts = [
+        " ".join(w * 5 for w in words[:12]),  # long words
+        " ".join("#" + w for w in words[:12]),
+        " ".join(words),  # no function words
+        " ".join(words[:12]) + "\nab" * 4,
+    ]
+    rules = quality_rules.RULES
+    judged = quality_rules.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select(
+        "doc_id", quality_rules.verdict().alias("all"),
+        *[quality_rules.verdict(rules[:i] + rules[i + 1 :]).alias(f"without{i}") for i in range(len(rules))],
+    )
+    for row in judged.collect():
+        assert list(row[1:]) == [False, *(i == row.doc_id for i in range(len(rules)))]
+    assert judged.limit(0).count() == 0
+
+
 def test_rules_keep_prose_only(spark):
     table = [(0, "buy $$$ now !!! ### " * 5 + prose(1)), (1, " ".join(prose(i, 12) for i in range(9))), (2, "too short")]
     judged = quality_rules.measure(spark.createDataFrame(table, "doc_id long, text string"))
@@ -115,15 +134,69 @@ def test_quality_classifier_on_held_out_documents(spark):
 
 
 def test_surroundings_decide_the_language_of_a_page_without_text(spark):
-    model = TextModel(["the house and the river"] * 5, ["en"] * 5)
-    both = TextModel(["the house and the river", "das haus und der fluss"], ["en", "de"])
+    texts = [(1, "en", "the house and the river"), (2, "de", "das haus und der fluss"), (3, None, "x"), (4, "en", None)]
+    learnt = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    both = learn_languages(learnt)
     german = [(i, f"https://x{i % 2}.example.de/a", "<html lang=de><p>das haus und der fluss") for i in range(20)]
     english = [(50 + i, "http://y.example.com", "<html lang='en'>the house and the river") for i in range(20)]
     odd = [(98, "https://x0.example.de/b", "<html lang=de>"), (99, None, None)]
     pages = spark.createDataFrame(german + english + odd, "page_id long, url string, html string")
     found = {r.page_id: r.lang for r in identify(pages, both).collect()}
     assert [found[i] for i in (0, 50, 98)] == ["de", "en", "de"] and len(found) == 42
-    assert identify(pages.limit(0), model).count() == 0
+    assert identify(pages.limit(0), both).count() == 0
+    assert {r.lang for r in identify(pages, learn_languages(learnt.limit(0))).collect()} == {"und"}
+
+
+def test_a_page_is_no_evidence_for_itself(spark):
+    labelled = spark.createDataFrame([(1, "en", "the house and the river"), (2, "de", "das haus und der fluss")], "doc_id long, lang string, text string")
+    pages = [(i, f"https://h{i}.site{i}.org", t) for i, t in enumerate(["the house and the river", "das haus und der fluss"] * 10)]
+    model = learn_languages(labelled)
+    got = identify(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()
+    rates = {}
+    for _, _, text in pages[:2]:  # each host and domain has one page, and all share the suffix and lack a declaration
+        logs = model.evidence(text)
+        rates[text] = np.exp(logs) / np.exp(logs).sum()
+    total = sum(rates[t] for _, _, t in pages)
+    share = (total + 1) / (len(pages) + 2)
+    for row in got:
+        text = pages[row.page_id][2]
+        others = (total - rates[text] + 0.5) / (len(pages) * share + 1)
+        score = np.exp(model.evidence(text)) * share * others * others
+        assert row.confidence == pytest.approx((score / score.sum()).max())
+
+
+def test_visible_text_equals_a_pattern_and_takes_broken_pages_in_its_stride():
+    hidden = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.I | re.S)
+    pieces = ["<script>", "</SCRIPT >", "<style a>", "</style>", "<!--", "-->", "<", ">", "<scripts>", "<p>", "text ", "\n"]
+    for seed in range(3000):
+        html = "".join(random.Random(seed).choices(pieces, k=10))
+        assert visible_text(html) == hidden.sub(" ", html)
+    for broken in ("<!--", "<script ", "<"):
+        assert visible_text(broken * 200_000) == broken * 200_000
+
+
+def test_long_runs_of_blanks_count_as_in_the_library(monkeypatch):
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], f"{token_counts.TOKENIZER}.tiktoken"), "rb").read()
+    assert token_counts.count_tokens(ranks, "a" + " " * 2_000_000 + "b") > 0
+    texts = ["".join(random.Random(seed).choices([" ", " ", "\n", "\t", "\u00a0", "\x1c", "a", "1", "!"], k=40)) for seed in range(2000)]
+    wanted = [token_counts.count_tokens(ranks, text) for text in texts]
+    monkeypatch.setattr(token_counts, "LONG_BLANKS", 3)
+    monkeypatch.setattr(token_counts, "_BLANKS", regex.compile(r"\p{White_Space}{3,}"))
+    assert [token_counts.count_tokens(ranks, text) for text in texts] == wanted
+
+
+def test_a_text_may_hold_very_many_secrets():
+    finder = SecretFinder([])
+    assert len(finder.find(("0123456789abcdef" * 2 + " ") * 50_000)) == 50_000
+
+
+def test_a_document_is_no_evidence_for_itself(spark):
+    rows = [(i, prose(i), "en", f"site{i}") for i in range(20)] + [(50, "$$$ !!! " * 20, "en", "alone")]
+    scored = site_quality.with_features(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    model = site_quality.Model((0.0, 0.0, -9.0, 9.0, 0.0, 0.0), 0.0, 0.8)
+    judged = site_quality.with_posterior(scored, model, site_quality.path_rates(scored, model, "source", "lang"), "source", "lang")
+    odds = [r.path_odds for r in judged.collect()]  # no site has a second document, so all expect the same
+    assert max(odds) - min(odds) < 1e-6
 
 
 def test_token_totals_take_each_batch_once(spark, tmp_path):
