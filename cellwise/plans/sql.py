@@ -472,6 +472,21 @@ QUALIFY row_number() OVER (PARTITION BY n, date ORDER BY length(area) DESC) = 1"
 
 REGION_READINGS = f"SELECT {_WEATHER} FROM weather WHERE lat BETWEEN 46 AND 49 AND lng BETWEEN 5 AND 12"
 
+# every Id looks for the smallest one that links lead to
+SAME_PLACE_HOTELS = f"""WITH RECURSIVE {_FILLED_HOTEL_KEYS},
+listed AS (SELECT DISTINCT Id, {_NORMALIZED.format("Name")} AS name, plat, plng FROM fk WHERE geohash IS NOT NULL),
+links AS (
+    SELECT DISTINCT a.Id, b.Id AS other FROM listed a JOIN listed b ON a.name = b.name AND a.Id <> b.Id
+    WHERE round(2 * 6371000 * asin(least(1.0, sqrt(pow(sin((radians(a.plat) - radians(b.plat)) / 2), 2)
+        + cos(radians(a.plat)) * cos(radians(b.plat)) * pow(sin((radians(a.plng) - radians(b.plng)) / 2), 2))))) <= 200
+),
+reached AS (
+    SELECT Id, Id AS other FROM (SELECT DISTINCT Id FROM links) l
+    UNION
+    SELECT r.Id, l.other FROM reached r JOIN links l ON r.other = l.Id
+)
+SELECT Id, min(other) AS group_id, COUNT(*) AS group_size FROM reached GROUP BY Id"""
+
 # query name -> SQL stating its result
 BY_NAME = {
     "geohash_weather": GEOHASH_WEATHER,
@@ -524,4 +539,5 @@ BY_NAME = {
     "weather_spells": SPELLS,
     "hotel_weather_fallback": FALLBACK_WEATHER,
     "weather_region_scan": REGION_READINGS,
+    "hotel_same_place": SAME_PLACE_HOTELS,
 }

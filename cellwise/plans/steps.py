@@ -18,6 +18,7 @@ from cellwise.operators import history as history_op
 from cellwise.operators import hotels as hotels_op
 from cellwise.operators import nearest as nearest_op
 from cellwise.operators import place_matches as matches_op
+from cellwise.operators import same_place as same_place_op
 from cellwise.operators import series as series_op
 from cellwise.operators import summaries as summaries_op
 from cellwise.operators import weather as weather_op
@@ -133,6 +134,12 @@ def hotels_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select(*HOTEL_COLUMNS, "geohash")
 
 
+def hotel_same_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that probably list one hotel several times, after filling: equal names at most 200 m apart."""
+    filled = hotels_op.fill_coordinates(load(spark, data_dir, "hotels"), load(spark, data_dir, "gazetteer"))
+    return same_place_op.same_place_groups(hotels_op.parse_coordinates(filled))
+
+
 # -- readings and pairs ------------------------------------------------------
 
 

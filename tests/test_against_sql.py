@@ -47,6 +47,7 @@ CASES = {
     "weather_spells": (steps.weather_spells, stated.SPELLS),
     "hotel_weather_fallback": (steps.hotel_weather_fallback, stated.FALLBACK_WEATHER),
     "weather_region_scan": (steps.weather_region_scan, stated.REGION_READINGS),
+    "hotel_same_place": (steps.hotel_same_place, stated.SAME_PLACE_HOTELS),
     "hotel_latest_weather": (reports.hotel_latest_weather, stated.LATEST_WEATHER),
 }
 
