@@ -4,7 +4,9 @@ A bounded sample of vectors is linked to its nearest neighbours, and that graph
 into parts of equal size with few links between them. A linear classifier learns to
 tell the parts from the vectors. It puts every vector into its most probable part, and
 sends every query to several of the most probable ones, as many as the sample needs to
-find ``RECALL`` of its neighbours. There the query is compared exactly.
+find ``RECALL`` of its neighbours. Parts that are still large are split again in the same way, each
+by a sample and a classifier of its own, so parts keep their size however many vectors there
+are. In the last parts queries are compared exactly.
 
 Equal vectors are one entry that carries its smallest ids, as no others can be among
 the nearest, so a vector that a third of all rows share costs no more than another.
@@ -17,6 +19,7 @@ empty table, or one without queries, gives an empty table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,16 +27,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwise.llm.storage import bounded_sample, stored
+from cellwise.llm.storage import stored
 
 NEAREST = 5
-#: Distinct vectors in a part on average, and the most that are compared at once.
-PART_ROWS = 2_000
-CHUNK_ROWS = 20_000
-#: Vectors that the parts are learnt from, their neighbours in the graph and the parts at most.
+#: Distinct vectors that a part is meant to hold; one of over twice as many is split again.
+PART_ROWS = 500
+#: Parts that one split makes at most, the vectors it is learnt from and their neighbours in the graph.
+SPLIT_PARTS = 32
 SAMPLE_ROWS = 5_000
 GRAPH_NEIGHBOURS = 10
-MOST_PARTS = 256
+#: Vectors, and queries, that one task sorts into parts or compares at once.
+CHUNK_ROWS = 20_000
 #: Share of the sample's neighbours that must lie in the parts a query visits.
 RECALL = 0.97
 
@@ -122,8 +126,8 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _compare(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """The nearest ids of one chunk for each query: (head, vec_id, score), some more than asked for."""
-    found: dict[str, list] = {"head": [], "vec_id": [], "score": []}
+    """The nearest ids of one chunk for each query: (head, vec_id, score), one more than asked for."""
+    found: list[pd.DataFrame] = [pd.DataFrame({"head": [], "vec_id": [], "score": []})]
     if len(entries) and len(queries):
         vectors = np.stack(entries["vector"].to_numpy()).astype(float)
         lengths, ids = np.linalg.norm(vectors, axis=1), entries["ids"].to_numpy()
@@ -137,11 +141,72 @@ def _compare(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
                 rows = np.nonzero(near >= bound)[0]
                 # the sum of a row does not depend on the rows around it, so ties stay ties
                 scores = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * np.sqrt((query * query).sum()))
-                for row, score in zip(rows, scores):
-                    found["head"] += [head] * len(ids[row])
-                    found["vec_id"] += list(ids[row])
-                    found["score"] += [score] * len(ids[row])
-    return pd.DataFrame(found).astype({"head": "int64", "vec_id": "int64", "score": "float64"})
+                scores, names = np.repeat(scores, [len(i) for i in ids[rows]]), np.concatenate(ids[rows])
+                best = np.lexsort((names, -scores))[: NEAREST + 1]
+                found.append(pd.DataFrame({"head": head, "vec_id": names[best], "score": scores[best]}))
+    return pd.concat(found).astype({"head": "int64", "vec_id": "int64", "score": "float64"})
+
+
+def _learn_split(sample: pd.DataFrame) -> pd.DataFrame:
+    """The classifier that splits one part, from vectors of it."""
+    first = sample.sort_values("head").iloc[0]
+    router = learn(np.stack(sample.sort_values("head")["vector"].to_numpy()).astype(float), int(first["parts"]))
+    return pd.DataFrame({"part": [first["part"]], "weights": [router.weights.ravel()], "visits": [router.visits]})
+
+
+def _move(rows: pd.DataFrame, router: pd.DataFrame) -> pd.DataFrame:
+    """Rows of a part in the parts it is split into: vectors in the most probable one, queries in several."""
+    if not len(rows):
+        return rows.drop(columns="chunk")
+    vectors = np.stack(rows["vector"].to_numpy()).astype(float)
+    split = router.iloc[0]
+    order = Router(split["weights"].reshape(vectors.shape[1] + 1, -1), split["visits"]).order(vectors)
+    places = np.arange(order.shape[1]) < np.where(rows["ids"].isna(), split["visits"], 1)[:, None]
+    row, place = np.nonzero(places)
+    return rows.iloc[row].drop(columns="chunk").assign(part=split["first_part"] + order[row, place])
+
+
+def _chunk(of: str) -> Column:
+    """A row's chunk, of as many as the number of rows in ``of`` makes necessary."""
+    return F.pmod(F.xxhash64("head"), _chunks(of))
+
+
+def _chunks(of: str) -> Column:
+    return F.greatest(F.ceil(F.col(of) / CHUNK_ROWS), F.lit(1))
+
+
+def _each_chunk(of: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), _chunks(of) - 1))
+
+
+def _part_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("part").agg(F.count("ids").alias("vectors"), F.count_if(F.isnull("ids")).alias("queries"))
+
+
+def into_parts(rows: DataFrame, vectors: int) -> DataFrame:
+    """Spreads vectors, and queries (rows whose ``ids`` are null), over parts of about ``PART_ROWS`` vectors.
+
+    ``rows`` has head, vector and ids. A query comes back once for each part it visits. Vectors that no
+    classifier can tell apart may stay together in a larger part.
+    """
+    rows = rows.withColumn("part", F.lit(0).cast("long"))
+    for _ in range(2 + math.ceil(math.log(max(1, vectors / PART_ROWS), SPLIT_PARTS))):
+        large = stored(_part_sizes(rows).where(F.col("vectors") > 2 * PART_ROWS), "large-parts")
+        if large.isEmpty():
+            break
+        drawn = F.pmod(F.xxhash64(F.lit("sample"), "head"), F.lit(1 << 30)) / float(1 << 30)
+        parts = F.least(F.ceil(F.col("vectors") / PART_ROWS), F.lit(SPLIT_PARTS)).alias("parts")
+        sample = rows.where("ids IS NOT NULL").join(large, "part").where(drawn < SAMPLE_ROWS / F.col("vectors"))
+        learnt = sample.select("part", "head", "vector", parts).groupBy("part")
+        routers = stored(learnt.applyInPandas(_learn_split, "part long, weights array<double>, visits int"), "part-routers")
+
+        total = large.select("part", (F.col("vectors") + F.col("queries")).alias("total"))
+        first = (F.col("part") * SPLIT_PARTS + 1).alias("first_part")
+        routers = routers.join(total, "part").select("*", first, _each_chunk("total").alias("chunk")).drop("total")
+        moving = rows.join(total, "part").withColumn("chunk", _chunk("total")).select(*rows.columns, "chunk")
+        moved = moving.groupBy("part", "chunk").cogroup(routers.groupBy("part", "chunk")).applyInPandas(_move, rows.schema)
+        rows = stored(rows.join(large, "part", "left_anti").select(*rows.columns).union(moved), "vectors-in-parts")
+    return rows
 
 
 def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
@@ -154,32 +219,23 @@ def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
     same = Window.partitionBy("vector").orderBy("vec_id")
     first = rows.withColumn("_place", F.row_number().over(same)).where(F.col("_place") <= NEAREST + 1)
     entries = first.groupBy("vector").agg(F.min("vec_id").alias("head"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    entries = stored(entries, "distinct-vectors")
+    entries = stored(entries.select("head", "vector", "ids"), "distinct-vectors")
     asking = stored(
         rows.where("asks").select("vec_id", "vector").join(entries, "vector").select("vec_id", "head", "vector"), "queries"
     )
-
-    total = entries.count()
-    parts = min(MOST_PARTS, -(-total // PART_ROWS))
-    sample = bounded_sample(entries.select("head", "vector"), "head", SAMPLE_ROWS).toPandas()["vector"]
-    router = learn(np.stack(sample.to_numpy()).astype(float) if len(sample) else np.zeros((0, width)), parts)
-
-    def routed(visits: int):
-        @F.pandas_udf("array<int>")
-        def route(batch: pd.Series) -> pd.Series:
-            return pd.Series(list(router.order(np.stack(batch.to_numpy()).astype(float))[:, :visits]), dtype=object)
-
-        return F.explode(route("vector")).alias("part")
-
-    indexed = stored(entries.select("head", "vector", "ids", routed(1)), "indexed-vectors")
-    largest = indexed.groupBy("part").count().agg(F.max("count")).first()[0] or 0
-    chunks = max(1, -(-largest // CHUNK_ROWS))
-    indexed = indexed.withColumn("chunk", F.pmod(F.xxhash64("head"), F.lit(chunks)))
-    queries = asking.select("head", "vector").dropDuplicates(["head"]).select("head", "vector", routed(router.visits))
-    queries = queries.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))))
+    queries = asking.select("head", "vector").dropDuplicates(["head"]).withColumn("ids", F.lit(None).cast("array<long>"))
+
+    parted = into_parts(stored(entries.union(queries), "vectors-and-queries"), entries.count())
+    sized = parted.join(_part_sizes(parted), "part")
+    # new columns, as both sides come from one table
+    chunked = [F.col(c).alias(c) for c in ("part", "chunk", "query_chunk", "vector")]
+    by_chunk = ("part", "chunk", "query_chunk")
+    held = sized.where("ids IS NOT NULL").withColumn("chunk", _chunk("vectors")).withColumn("query_chunk", _each_chunk("queries"))
+    asked = sized.where("ids IS NULL").withColumn("query_chunk", _chunk("queries")).withColumn("chunk", _each_chunk("vectors"))
     compared = (
-        indexed.groupBy("part", "chunk")
-        .cogroup(queries.groupBy("part", "chunk"))
+        held.select(*chunked, "ids")
+        .groupBy(*by_chunk)
+        .cogroup(asked.select(*chunked, "head").groupBy(*by_chunk))
         .applyInPandas(_compare, "head long, vec_id long, score double")
     )
     best = Window.partitionBy("head").orderBy(F.desc("score"), "vec_id")

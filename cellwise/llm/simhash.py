@@ -30,16 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.llm.components import component_roots
+from cellwise.operators.components import component_roots
 from cellwise.llm.storage import bounded_sample, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
-#: Fingerprints that a shard is meant to hold, and that the tree of shards is built from.
+#: Fingerprints that a shard is meant to hold. The tree of shards is built from a sample of 8 bytes a row,
+#: which has as many rows for each shard as stated here, but not fewer than the second number.
 SHARD_ROWS = 20_000
-SAMPLE_ROWS = 50_000
+SAMPLE_ROWS = (64, 50_000)
 #: Fingerprints that are compared with each other directly.
 BLOCK = 1024
 
@@ -169,7 +170,8 @@ def _shard_links(shard: pd.DataFrame) -> pd.DataFrame:
 def links_between(distinct: DataFrame) -> DataFrame:
     """(node, other) links that connect all distinct fingerprints (column ``fp``) within reach of each other."""
     shards = -(-distinct.count() // SHARD_ROWS)
-    sample = bounded_sample(distinct.select("fp"), "fp", SAMPLE_ROWS).toPandas()["fp"].to_numpy(np.int64)
+    drawn = max(SAMPLE_ROWS[0] * shards, SAMPLE_ROWS[1])
+    sample = bounded_sample(distinct.select("fp"), "fp", drawn).toPandas()["fp"].to_numpy(np.int64)
     tree = build_tree(np.sort(sample.view(np.uint64)), shards)
 
     @F.pandas_udf("array<int>")

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cellwise.llm import mixing, neighbours, sharding, simhash
-from cellwise.llm.components import component_roots
+from cellwise.operators.components import component_roots
 
 
 def lowest_reachable(nodes, linked):
@@ -138,8 +138,11 @@ def test_targets_fill_up_and_each_source_comes_near_its_own(spark):
     assert len(got) == len(rows) and max(r.copies for r in got) <= 3
 
 
-def test_nearest_vectors_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "PART_ROWS", 150)
+@pytest.mark.parametrize("part_rows, split_parts, chunk_rows", [(150, 32, 20_000), (60, 3, 50)])
+def test_nearest_vectors_against_brute_force(spark, monkeypatch, part_rows, split_parts, chunk_rows):
+    monkeypatch.setattr(neighbours, "PART_ROWS", part_rows)
+    monkeypatch.setattr(neighbours, "SPLIT_PARTS", split_parts)
+    monkeypatch.setattr(neighbours, "CHUNK_ROWS", chunk_rows)
     numbers = np.random.default_rng(3)
     centres = numbers.normal(size=(12, 16))
     vectors = (centres[numbers.integers(12, size=900)] + 0.4 * numbers.normal(size=(900, 16))).astype("float32")
@@ -162,6 +165,25 @@ def test_nearest_vectors_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_visit_few_parts_of_clustered_vectors(spark):
+    numbers = np.random.default_rng(5)
+    centres = numbers.normal(size=(60, 16))
+    vectors = centres[numbers.integers(60, size=12_000)] + 0.2 * numbers.normal(size=(12_000, 16))
+    rows = [(i, v, [i]) for i, v in enumerate(vectors.tolist())] + [(i, vectors[i].tolist(), None) for i in range(0, 12_000, 50)]
+    table = spark.createDataFrame(rows, "head long, vector array<double>, ids array<long>")
+    parted = neighbours.into_parts(table, 12_000)
+    sizes = parted.groupBy("part").agg(F.count("ids").alias("vectors"), F.count_if(F.isnull("ids")).alias("queries")).collect()
+    assert sum(r.vectors for r in sizes) == 12_000 and max(r.vectors for r in sizes) <= 2 * neighbours.PART_ROWS
+    assert len(sizes) >= 20 and sum(r.vectors * r.queries for r in sizes) < 0.25 * 12_000 * 240
+
+
+def test_vectors_of_one_direction_are_all_found_by_id(spark):
+    """Vectors of equal cosine but different length are ties, which go to the smaller ids."""
+    table = spark.createDataFrame([(i, [float(i + 1), 0.0]) for i in range(300)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(table, F.col("vec_id") == 2).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 3, 4, 5]
+
+
 def test_slots_replace_a_column_of_that_name(spark):
     docs = spark.createDataFrame([(i, "old") for i in range(20)], "doc_id long, slot string")
     numbered = sharding.with_slots(sharding.place(docs, sharding.ShardTree.even(1, 1, 2)))
