@@ -127,7 +127,7 @@ def _is_usable(vector: Column) -> Column:
 
 def _compare(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     """The nearest ids of one chunk for each query: (head, vec_id, score), one more than asked for."""
-    found: list[pd.DataFrame] = [pd.DataFrame({"head": [], "vec_id": [], "score": []})]
+    heads, found, values = [], [], []
     if len(entries) and len(queries):
         vectors = np.stack(entries["vector"].to_numpy()).astype(float)
         lengths, ids = np.linalg.norm(vectors, axis=1), entries["ids"].to_numpy()
@@ -143,8 +143,11 @@ def _compare(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
                 scores = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * np.sqrt((query * query).sum()))
                 scores, names = np.repeat(scores, [len(i) for i in ids[rows]]), np.concatenate(ids[rows])
                 best = np.lexsort((names, -scores))[: NEAREST + 1]
-                found.append(pd.DataFrame({"head": head, "vec_id": names[best], "score": scores[best]}))
-    return pd.concat(found).astype({"head": "int64", "vec_id": "int64", "score": "float64"})
+                heads.append(np.full(len(best), head))
+                found.append(names[best])
+                values.append(scores[best])
+    columns = {"head": heads, "vec_id": found, "score": values}
+    return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in columns.items()})
 
 
 def _learn_split(sample: pd.DataFrame) -> pd.DataFrame:
