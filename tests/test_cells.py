@@ -77,3 +77,24 @@ def test_cell_with_one_hotel_and_many_days_is_split(spark):
     assert (hot["_place_parts"], hot["_reading_parts"]) == (1, 4)
     got = pair_by_cell(left, right, how="left", pairs_per_task=10)
     assert_same_rows(got, brute_force(readings, places, "left"), RESULT_COLUMNS)
+
+
+def test_pairs_stored_by_day_are_made_for_few_days_in_a_task(spark):
+    from pyspark.sql import functions as F
+
+    # made-up readings of 40 days
+    readings = [("20.1", "68.2", 1.0, 1.0, f"day {d}", "2016", "8", str(d), "s00t") for d in range(40)] + READINGS[3:]
+    left, right = spark.createDataFrame(readings, READING_SCHEMA), spark.createDataFrame(PLACES, PLACE_SCHEMA)
+    for how in ("inner", "left"):
+        for pairs_per_task in (5, 1000):
+            got = pair_by_cell(left, right, how, pairs_per_task=pairs_per_task, stored_by=("year", "month", "day"))
+            assert_same_rows(got, brute_force(readings, PLACES, how), RESULT_COLUMNS)
+    dealt = pair_by_cell(left, right, pairs_per_task=5, stored_by=("year", "month", "day"))
+    per_task = dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct("day").alias("days"))
+    assert per_task.agg(F.max("days")).first()[0] < 40
+
+
+def test_number_of_tasks_follows_from_the_number_of_pairs(spark):
+    left, right = spark.createDataFrame(READINGS, READING_SCHEMA), spark.createDataFrame(PLACES * 40, PLACE_SCHEMA)
+    pairs = len(brute_force(READINGS, PLACES * 40, "inner"))
+    assert pair_by_cell(left, right, pairs_per_task=10).rdd.getNumPartitions() >= pairs // 10
