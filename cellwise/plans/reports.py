@@ -21,6 +21,7 @@ from cellwise.operators import weather as weather_op
 from cellwise.operators.weather import WEATHER_COLUMNS
 from cellwise.plans import steps
 from cellwise.plans.steps import load
+from cellwise.sources.intermediate import stored
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -147,6 +148,49 @@ def cell_readings_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct cells with a valid reading, per date."""
+#
+# A hotel has a pair for every day, so the pairs are far more than the rows they come from. What hotels share with
+# others of the same cells is worked out once for all of them.
+
+
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The hotel rows and the kept readings that the job pairs, each with their cell."""
+    hotels, weather, gazetteer = _tables(spark, data_dir)
+    places = hotels_op.keyed_places(hotels_op.fill_coordinates(hotels, gazetteer)).select("Id", "Country", "geohash")
+    places = stored(places, "places")
+    near = cells_op.readings_near_places(weather_op.keyed_readings(weather), places)
+    kept = weather_op.one_per_cell_day(near).join(places.select("geohash").distinct(), "geohash", "left_semi")
+    return places, stored(kept.select(*WEATHER_COLUMNS, "geohash"), "cell-days")
+
+
+def same_cells(places: DataFrame, *by: str) -> tuple[DataFrame, DataFrame]:
+    """Groups hotel Ids, apart for each value of ``by``, that lie in exactly the same cells.
+
+    Returned are each Id's group, named in ``cells``, and one row for each group and cell of it, with the
+    number of ``ids`` in the group. Almost every hotel lies in one cell, so there are hardly more groups than cells.
+    """
+    ids = places.groupBy(*by, "Id").agg(F.array_join(F.array_sort(F.collect_set("geohash")), " ").alias("cells"))
+    groups = ids.groupBy(*by, "cells").agg(F.count(F.lit(1)).alias("ids"))
+    return ids, groups.withColumn("geohash", F.explode(F.split("cells", " ")))
+
+
+def _per_day(places: DataFrame, kept: DataFrame, by: tuple[str, ...], days: tuple[str, ...]) -> DataFrame:
+    """Distinct ``hotels``, ``pairs``, distinct ``cells`` and ``mean_tmpr_c`` over the pairs of each day."""
+    tmpr = F.col("avg_tmpr_c").try_cast("double")
+    rows = places.groupBy(*by, "geohash").agg(F.count(F.lit(1)).alias("rows"))
+    paired = kept.join(rows, "geohash").groupBy(*by, *days).agg(
+        F.lit(0).cast("long").alias("hotels"),
+        F.sum("rows").alias("pairs"),
+        F.count_distinct("geohash").alias("cells"),
+        F.sum(tmpr * F.col("rows")).alias("total"),
+        F.sum(F.when(tmpr.isNotNull(), F.col("rows"))).alias("measured"),
+    )
+    _, groups = same_cells(places, *by)
+    met = kept.join(groups, "geohash").select(*by, *days, "cells", "ids").distinct()
+    hotels = met.groupBy(*by, *days).agg(F.sum("ids").alias("hotels"))
+    sums = ("hotels", "pairs", "cells", "total", "measured")
+    both = paired.unionByName(hotels, allowMissingColumns=True).groupBy(*by, *days).agg(*[F.sum(c).alias(c) for c in sums])
+    return both.withColumn("mean_tmpr_c", F.col("total") / F.col("measured"))
     return weather_op.cells_per_day(load(spark, data_dir, "weather"))
 
 
@@ -313,8 +357,8 @@ def latest_weather_of(pairs: DataFrame) -> DataFrame:
     # a date that does not parse sorts after every real day
     newest_first = F.coalesce(-days, F.lit(2**31 - 1))
     best = F.min(F.struct(newest_first.alias("_neg_day"), "geohash", "avg_tmpr_c", "avg_tmpr_f", "wthr_date")).alias("_b")
-    return pairs.groupBy("Id").agg(best).select(
-        "Id",
+    return pairs.groupBy(F.col(by).alias("_by")).agg(best).select(
+        F.col("_by").alias(by if by != "geohash" else "_cell"),
         F.col("_b.wthr_date").alias("wthr_date"),
         F.col("_b.geohash").alias("geohash"),
         F.col("_b.avg_tmpr_c").alias("avg_tmpr_c"),
@@ -324,4 +368,8 @@ def latest_weather_of(pairs: DataFrame) -> DataFrame:
 
 def hotel_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's latest weather found by the job: a current-conditions table."""
-    return latest_weather_of(_pairs(spark, data_dir))
+    places, kept = _sides(spark, data_dir)
+    # an Id's latest reading is the latest of one of its cells
+    newest = stored(latest_weather_of(kept, by="geohash").drop("_cell"), "latest-readings")
+    columns = ("wthr_date", "avg_tmpr_c", "avg_tmpr_f")
+    return latest_weather_of(cells_op.pair_by_cell(newest, places, reading_columns=columns, place_columns=("Id",)))
