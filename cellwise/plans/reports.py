@@ -233,21 +233,25 @@ def hotel_weather_days_of(pairs: DataFrame) -> DataFrame:
 
 def hotel_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel: on how many days and over which dates the job found weather."""
-    return hotel_weather_days_of(_pairs(spark, data_dir))
-
-
-def output_days_of(pairs: DataFrame) -> DataFrame:
-    """Per output day: pairs, distinct cells and distinct hotel ids."""
-    return pairs.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct("geohash").alias("cells"),
-        F.count_distinct("Id").alias("hotels"),
+    places, kept = _sides(spark, data_dir)
+    ids, groups = same_cells(places)
+    # first for each group of hotels, under its name, then for the hotels in it
+    columns = ("days", "first_date", "last_date", "cells")
+    found = hotel_weather_days_of(kept.join(groups.withColumnRenamed("cells", "Id"), "geohash"))
+    paired = cells_op.pair_by_cell(
+        stored(found.withColumnRenamed("Id", "_cells"), "group-days"),
+        stored(ids.withColumnRenamed("cells", "_cells"), "hotel-groups"),
+    return paired.select("Id", *columns)
+        key="_cells",
+        reading_columns=columns,
+        place_columns=("Id",),
     )
 
 
 def output_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the job's output per day."""
-    return output_days_of(_pairs(spark, data_dir))
+    days = _per_day(*_sides(spark, data_dir), (), weather_op.DAY_COLUMNS)
+    return days.select(*weather_op.DAY_COLUMNS, "pairs", "cells", "hotels")
 
 
 def matched_hotels_approx_of(pairs: DataFrame, relative_error: float = 0.01) -> DataFrame:
