@@ -334,23 +334,15 @@ def hotels_misplaced(spark: SparkSession, data_dir: str) -> DataFrame:
     return misplaced_hotels_of(steps.hotels_enrich(spark, data_dir))
 
 
-def country_day_weather_of(pairs: DataFrame) -> DataFrame:
+def country_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel country and day: hotels with weather, pairs, and the mean temperature
     in degrees Celsius over the pairs (readings without a temperature are left out)."""
-    return pairs.groupBy("Country", "wthr_date").agg(
-        F.count_distinct("Id").alias("hotels"),
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg(F.col("avg_tmpr_c").try_cast("double")).alias("mean_tmpr_c"),
-    )
-
-
-def country_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job's pairs summarised per hotel country and day."""
-    return country_day_weather_of(_pairs(spark, data_dir))
+    days = _per_day(*_sides(spark, data_dir), ("Country",), ("wthr_date",))
+    return days.select("Country", "wthr_date", "hotels", "pairs", "mean_tmpr_c")
 
 
-def latest_weather_of(pairs: DataFrame) -> DataFrame:
-    """Per hotel Id, the pair of its most recent day with weather.
+def latest_weather_of(pairs: DataFrame, by: str = "Id") -> DataFrame:
+    """Per hotel Id, or other column, the pair of its most recent day with weather.
 
     Ties on the day go to the smaller cell key, then the smaller temperatures.
     Written as one ``min`` over a struct whose first field is the day count
