@@ -28,10 +28,6 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return load(spark, data_dir, "hotels"), load(spark, data_dir, "weather"), load(spark, data_dir, "gazetteer")
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.hotel_weather_pairs(spark, data_dir)
-
-
 # -- quarantine --------------------------------------------------------------
 
 
@@ -263,7 +259,10 @@ def matched_hotels_approx_of(pairs: DataFrame, relative_error: float = 0.01) ->
 
 def matched_hotels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct hotels with weather on each date of the job's output."""
-    return matched_hotels_approx_of(_pairs(spark, data_dir))
+    places, kept = _sides(spark, data_dir)
+    return matched_hotels_approx_of(
+        cells_op.pair_by_cell(kept, places, reading_columns=("wthr_date",), place_columns=("Id",))
+    )
 
 
 def cell_hotel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
