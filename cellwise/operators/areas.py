@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.functions.geohash import DEFAULT_PRECISION
-from cellwise.operators.cells import pair_by_cell
+from cellwise.operators.cells import pair_by_cell, place_records
 from cellwise.sources.intermediate import stored
 
 AREA_DAY_COLUMNS = ("wthr_date", "readings", "tmpr_c")
@@ -34,7 +34,8 @@ def nearest_area_weather(places: DataFrame, daily: DataFrame, precision: int = D
     ``places`` have ``Id`` and their cell in ``geohash``, ``daily`` the same kind of cells. A large area holds many
     cells and a city many hotels, so both joins cut keys that make very many pairs.
     """
-    cells = places.where("geohash IS NOT NULL").select("geohash").distinct()
+    placed = stored(place_records(places.where("geohash IS NOT NULL"), place_columns=("Id",)), "place-records")
+    cells = placed.select("geohash").distinct()
     around = cells.select("geohash", _areas(precision))
     found = pair_by_cell(
         stored(area_temperatures(daily, precision), "area-temperatures"),
@@ -47,5 +48,8 @@ def nearest_area_weather(places: DataFrame, daily: DataFrame, precision: int = D
     smallest = F.max_by(F.struct(F.length("area").alias("precision"), "readings", "tmpr_c"), F.length("area"))
     chosen = found.groupBy("geohash", "wthr_date").agg(smallest.alias("_area")).select("geohash", "wthr_date", "_area.*")
     columns = ("wthr_date", "precision", "readings", "tmpr_c")
-    paired = pair_by_cell(stored(chosen, "cell-temperatures"), places, reading_columns=columns, place_columns=("Id",))
+    chosen = stored(chosen, "cell-temperatures")
+    paired = pair_by_cell(
+        chosen, placed, reading_columns=columns, place_columns=("Id",), copies="_copies", stored_by=("wthr_date",)
+    )
     return paired.select("Id", *columns)
