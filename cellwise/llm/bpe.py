@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-The most frequent words, learnt from a bounded sample of the documents, are encoded once
+The most frequent words, counted over all documents, are encoded once
 and compiled, with their ids, into a minimal automaton (see ``lexicon``). Its file goes to every executor, where tasks map
 it into memory. A task looks words up there first and merges only unseen ones, by
 the vocabulary's merge rules, so ids are exact either way.
@@ -34,11 +34,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellwise.llm import lexicon
-from cellwise.llm.storage import bounded_sample, stored
+from cellwise.llm.storage import stored
 
-#: Words that the automaton holds, the most frequent ones of a sample of so many documents.
+#: Words that the automaton holds at most, the most frequent ones.
 LEXICON_WORDS = 200_000
-SAMPLE_DOCUMENTS = 20_000
 #: Encoded words that a task remembers at most.
 REMEMBERED = 300_000
 #: Texts that are encoded together.
@@ -225,8 +224,7 @@ def encode_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``folder`` holds the vocabulary file; it defaults to the environment's TOKENIZER_DIR.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY).read_text()
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_DOCUMENTS)
-    name = publish_lexicon(frequent_words(sample, definition), definition)
+    name = publish_lexicon(frequent_words(docs, definition), definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition, name)

@@ -218,3 +218,18 @@ def test_lexicon_numbers_its_words_and_no_others():
     others = [b"", b"abcabca", b"d", "é".encode(), *(w + b"d" for w in words)]
     assert set(lexicon.find(automaton, others).tolist()) == {-1}
     assert len(automaton) < sum(map(len, words)) / 2
+
+
+def test_frequent_words_are_counted_over_all_documents(spark, monkeypatch):
+    from cellwise.llm import bpe
+
+    read = []
+
+    def counting(docs, definition):
+        read.append(docs.count())
+        return docs.sparkSession.createDataFrame([("word",)], "word string")
+
+    monkeypatch.setattr(bpe, "frequent_words", counting)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'a word' AS text")
+    assert bpe.encode_texts(docs).where("decoded IS NOT NULL").count() == 30_000
+    assert read == [30_000]
