@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cellwise.llm import divergence, jaccard_join, spelling
@@ -171,3 +172,20 @@ def test_source_divergence(spark, monkeypatch):
 
 def test_source_divergence_of_an_empty_table(spark):
     assert divergence.source_divergence(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_regions_are_compared_from_texts():
+    """Texts are moved to their regions and become sets there, as sets of shingles take several times the room."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join(words[:99]), " ".join(reversed(words)), "other words here"]
+    links = jaccard_join._region_links(pd.DataFrame({"set_id": [3, 5, 7, 9], "text": texts}))
+    assert [set(link) for link in links.to_numpy().tolist()] == [{3, 5}]
+
+
+@pytest.mark.parametrize("sent", [0, 100])
+def test_texts_are_found_by_id_however_many_there_are(spark, monkeypatch, sent):
+    monkeypatch.setattr(jaccard_join, "SENT_IDS", sent)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words[:59]), "no such words"]
+    df = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts, 4)], DOCS)
+    assert rows(jaccard_join.similar_texts(df)) == [(4, 58, 4), (5, 57, 4), (6, 1, 6)]
