@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cellwise.operators.weather import invalid_readings, kept_readings, one_per_cell_day, top_cells
+from cellwise.operators.weather import cell_day_duplicates, invalid_readings, kept_readings, one_per_cell_day, top_cells
+from cellwise.schemas import WEATHER
 from tests.helpers import multiset
 
 SCHEMA = (
@@ -71,3 +72,13 @@ def test_top_cells_orders_and_breaks_ties(spark):
     from tests.test_geohash import halving_key
 
     assert got[0].geohash == min(halving_key(1.0, 1.0, 4), halving_key(40.5, -73.9, 4))
+
+
+def test_duplicates_are_grouped_after_readings_are_dealt(spark):
+    """A task that reads distinct readings gains nothing by grouping them, and would hold them all."""
+    readings = spark.createDataFrame([("1", "1", 48.0, 16.0, "2016-08-01", "2016", "8", "1")] * 3, WEATHER)
+    found = cell_day_duplicates(readings)
+    assert [(r.readings, r.distinct_readings) for r in found.collect()] == [(3, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
