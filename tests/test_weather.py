@@ -82,3 +82,10 @@ def test_duplicates_are_grouped_after_readings_are_dealt(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_readings_are_sorted_by_cell_first(spark):
+    """Years and months tell no readings apart, so comparing them first only costs time."""
+    readings = spark.createDataFrame([("s00t", "2016", "8", "1", 1.0)], "geohash string, year string, month string, day string, lat double")
+    plan = one_per_cell_day(readings, order=("lat",))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [geohash" in plan
